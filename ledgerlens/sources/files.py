@@ -33,6 +33,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
        .option("nullValue", "")
        .option("emptyValue", '""')
        .option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
        .csv(path))
 
 
@@ -42,6 +44,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             .option("header", True)
             .option("nullValue", "")
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST")
             .csv(path))
 
