@@ -18,6 +18,7 @@ def local_session(cores: int | str = "*", app: str = "ledgerlens", shuffle_parti
     """A local session with settings suited to development and tests."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
