@@ -38,11 +38,19 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
        .csv(path))
 
 
+# Null marker used when reading: unquoted empty fields read as null through it,
+# while a quoted "" stays an empty string.
+_READ_NULL = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV folder written by :func:`write_csv` with the report's schema."""
+    """Read a CSV folder written by :func:`write_csv` with the report's schema.
+
+    Unquoted empty fields read back as null and quoted ``""`` as an empty string.
+    """
     return (spark.read.schema(schema)
             .option("header", True)
-            .option("nullValue", "")
+            .option("nullValue", _READ_NULL)
             .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
