@@ -11,10 +11,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+EXACT_DAY_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
 def sale_day(date: Column | str = "date") -> Column:
-    """The day named by exact ``yyyy-MM-dd`` text, else null."""
+    """The day named by exact ``yyyy-MM-dd`` text, else null.
+
+    The shape check (ten characters, digits and dashes in place) comes first;
+    the cast then rejects impossible days such as 2023-02-30.
+    """
     d = F.col(date) if isinstance(date, str) else date
-    return F.when(F.length(d) == 10, F.try_to_date(d, "yyyy-MM-dd"))
+    return F.when((F.length(d) == 10) & d.rlike(EXACT_DAY_TEXT), d.try_cast("date"))
 
 
 SQL_SALE_DAY = (

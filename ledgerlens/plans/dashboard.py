@@ -88,3 +88,20 @@ def run(spark: SparkSession, sales_path: str, out_dir: str, cache_input: bool =
 def dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the reporting job on the sales table into a new folder."""
     return run(spark, table_path(tables_dir, "transactions"), new_work_dir(spark, "dashboard"))
+
+
+# The summary the job returns, stated over the sales table.
+REPORT_SUMMARY_SQL = """
+WITH s AS (SELECT *, CAST(round(CASE WHEN isnan(price) THEN NULL ELSE price END * 100) AS BIGINT) * quantity AS amount,
+                  CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                       THEN try_strptime(date, '%Y-%m-%d')::DATE END AS day
+           FROM transactions),
+p AS (SELECT product, coalesce(sum(amount), 0) AS c FROM s GROUP BY product
+      ORDER BY c DESC, product ASC NULLS FIRST LIMIT 5),
+m AS (SELECT month(day) AS month, coalesce(sum(amount), 0) AS c FROM s WHERE day IS NOT NULL GROUP BY 1),
+c AS (SELECT customer_id, sum(amount) AS c FROM s GROUP BY 1)
+SELECT 'kpis' AS report, 1::BIGINT AS row_count, CAST(coalesce(sum(amount), 0) AS DOUBLE) / 100.0 AS revenue FROM s
+UNION ALL SELECT 'top_products', count(*)::BIGINT, CAST(coalesce(sum(c), 0) AS DOUBLE) / 100.0 FROM p
+UNION ALL SELECT 'monthly_trend', count(*)::BIGINT, CAST(coalesce(sum(c), 0) AS DOUBLE) / 100.0 FROM m
+UNION ALL SELECT 'customer_segments', count(*)::BIGINT, CAST(coalesce(sum(c), 0) AS DOUBLE) / 100.0 FROM c
+"""

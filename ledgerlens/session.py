@@ -28,6 +28,32 @@ def local_session(cores: int | str = "*", app: str = "ledgerlens", shuffle_parti
     return builder.getOrCreate()
 
 
+# Settings suggested for large clusters (hundreds of executors, tens of TB):
+# adaptive execution re-plans joins and shuffles from measured sizes, merges
+# small shuffle partitions and splits skewed ones; file splits of 256 MB keep
+# scan tasks few but sized to executor memory.
+LARGE_CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.ui.enabled": "false",
+}
+
+
+def apply_large_cluster_settings(spark: SparkSession) -> None:
+    """Apply :data:`LARGE_CLUSTER_SETTINGS` that a session may change at runtime."""
+    for key, value in LARGE_CLUSTER_SETTINGS.items():
+        if key.startswith("spark.sql."):
+            spark.conf.set(key, value)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up locally when unset on a local master."""
     sc = spark.sparkContext
