@@ -17,9 +17,14 @@ def _col(c: Column | str) -> Column:
 
 
 def price_cents(price: Column | str = "price") -> Column:
-    """Unit price rounded to whole cents; null for a null or NaN price."""
+    """Unit price rounded to whole cents (halves away from zero); null for a null or NaN price.
+
+    Written with sign, floor and abs so it stays in plain double arithmetic
+    inside generated code.
+    """
     p = _col(price)
-    return F.when(~F.isnan(p), F.round(p * 100).cast("bigint"))
+    scaled = p * 100
+    return F.when(~F.isnan(p), (F.signum(scaled) * F.floor(F.abs(scaled) + 0.5)).cast("bigint"))
 
 
 def amount_cents(price: Column | str = "price", quantity: Column | str = "quantity") -> Column:
@@ -49,5 +54,6 @@ def sum_money_or_zero(cents: Column | str) -> Column:
 
 # DuckDB spelling of the same rules, used by the SQL statements that state
 # what a query returns.
-SQL_PRICE_CENTS = "CAST(round(CASE WHEN isnan(price) THEN NULL ELSE price END * 100) AS BIGINT)"
+SQL_PRICE_CENTS = ("CAST(sign(CASE WHEN isnan(price) THEN NULL ELSE price END * 100) "
+                   "* floor(abs(CASE WHEN isnan(price) THEN NULL ELSE price END * 100) + 0.5) AS BIGINT)")
 SQL_AMOUNT_CENTS = f"({SQL_PRICE_CENTS} * quantity)"

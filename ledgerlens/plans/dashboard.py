@@ -14,6 +14,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.dates import SQL_SALE_DAY
+from ledgerlens.functions.money import SQL_PRICE_CENTS
 from ledgerlens.operators import periods, reports
 from ledgerlens.plans.outputs import KPI_SCHEMA, MONTHLY_TREND_SCHEMA, SEGMENTS_SCHEMA, TOP_PRODUCTS_SCHEMA
 from ledgerlens.session import new_work_dir
@@ -91,10 +93,9 @@ def dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # The summary the job returns, stated over the sales table.
-REPORT_SUMMARY_SQL = """
-WITH s AS (SELECT *, CAST(round(CASE WHEN isnan(price) THEN NULL ELSE price END * 100) AS BIGINT) * quantity AS amount,
-                  CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-                       THEN try_strptime(date, '%Y-%m-%d')::DATE END AS day
+REPORT_SUMMARY_SQL = f"""
+WITH s AS (SELECT *, {SQL_PRICE_CENTS} * quantity AS amount,
+                  {SQL_SALE_DAY} AS day
            FROM transactions),
 p AS (SELECT product, coalesce(sum(amount), 0) AS c FROM s GROUP BY product
       ORDER BY c DESC, product ASC NULLS FIRST LIMIT 5),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.functions.money import amount_cents
+from ledgerlens.functions.money import SQL_PRICE_CENTS, amount_cents
 from ledgerlens.operators import python_columns, reports, rows
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources import schemas
@@ -115,8 +115,8 @@ def product_ranking(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
     return spark.sql(PRODUCT_RANKING_QUERY.format(k=int(k)))
 
 
-PRODUCT_RANKING_SQL = """
-WITH s AS (SELECT *, CAST(round(CASE WHEN isnan(price) THEN NULL ELSE price END * 100) AS BIGINT) * quantity
+PRODUCT_RANKING_SQL = f"""
+WITH s AS (SELECT *, {SQL_PRICE_CENTS} * quantity
                       AS amount_cents FROM transactions)
 SELECT product, category, count(*)::BIGINT AS purchase_count,
        CAST(sum(amount_cents) AS DOUBLE) / 100 AS total_revenue,
