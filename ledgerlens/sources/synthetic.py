@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Reference domains of the generated sales.
+# Domains of the generated sales.
 CUSTOMER_COUNT = 100                       # CUST0001 .. CUST0100
 PRODUCTS = ["Laptop", "Phone", "Tablet", "Watch", "Headphones"]
 PRODUCT_CATEGORIES = ["Electronics", "Electronics", "Electronics", "Accessories", "Accessories"]
@@ -19,7 +19,7 @@ PRICE_CENTS_RANGE = (5000, 200000)         # 50.00 .. 2000.00 in whole cents
 QUANTITY_RANGE = (1, 5)
 FIRST_DAY, DAY_COUNT = "2023-01-01", 365   # every day of 2023
 
-# Reference domains of the generated key/value pairs.
+# Domains of the generated key/value pairs.
 KEYS = ["A", "B", "C", "D", "E", "F", "G", "H", "I", "J"]
 VALUE_RANGE = (1, 100)
 
