@@ -1,8 +1,13 @@
-"""A Parquet table folder with numbered snapshots and a commit log.
+"""A Parquet table folder with snapshots, small delta folders and a commit log.
 
-Merges rewrite the table into the next snapshot folder and then append one
-record to the commit log; a reader uses the snapshot of the last record. A
-job that stops half way leaves an uncommitted snapshot, which the next run
+Each batch of changes is written as its own delta folder and then recorded in
+the commit log, so a batch costs time in proportion to its own size, not the
+table's. Readers take the latest snapshot plus the deltas committed after it
+and resolve them with the caller's rule (for sales: one winning row per id).
+Every few batches the resolved table is written as a new snapshot
+(compaction), which bounds how many deltas a reader has to resolve.
+
+A job that stops half way leaves an unrecorded folder, which the next run
 overwrites, so a batch is never applied twice. The log also records how far
 the input has been consumed (a ``marker``), so a restarted job resumes after
 the last committed batch. Everything goes through Spark's own readers and
@@ -11,16 +16,20 @@ writers, so the folder can live on any file system the cluster shares.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "version BIGINT, marker STRING"
+LOG_SCHEMA = "version BIGINT, marker STRING, kind STRING"
+SNAPSHOT, DELTA = "snapshot", "delta"
 
 
 class SnapshotTable:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, resolve: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.resolve = resolve or (lambda df: df)
         # Appending no records creates the log folder of a new table and
         # leaves an existing log as it is.
         self.spark.createDataFrame([], LOG_SCHEMA).write.mode("append").json(self.log_path)
@@ -29,24 +38,64 @@ class SnapshotTable:
     def log_path(self) -> str:
         return f"{self.root}/_commits"
 
-    def snapshot_path(self, version: int) -> str:
-        return f"{self.root}/snapshot={version:08d}"
+    def path(self, version: int, kind: str) -> str:
+        return f"{self.root}/{kind}={version:08d}"
+
+    def _log(self) -> DataFrame:
+        return self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
 
     def last_commit(self) -> Row | None:
-        """The latest commit record (``version``, ``marker``), or None for a new table."""
-        log = self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
-        rows = log.orderBy(F.desc("version")).limit(1).collect()
+        """The latest commit record (``version``, ``marker``, ``kind``), or None for a new table."""
+        rows = self._log().orderBy(F.desc("version")).limit(1).collect()
         return rows[0] if rows else None
 
+    def live_versions(self) -> tuple[int | None, list[int]]:
+        """The latest snapshot version and the delta versions committed after it."""
+        log = self._log()
+        snapshot = log.where(F.col("kind") == SNAPSHOT).agg(F.max("version")).first()[0]
+        after = log.where(F.col("kind") == DELTA)
+        if snapshot is not None:
+            after = after.where(F.col("version") > snapshot)
+        return snapshot, sorted(r.version for r in after.select("version").collect())
+
     def read(self) -> DataFrame | None:
+        """The resolved table: latest snapshot plus later deltas, or None for a new table."""
+        snapshot, deltas = self.live_versions()
+        parts = ([self.path(snapshot, SNAPSHOT)] if snapshot is not None else []) + [
+            self.path(v, DELTA) for v in deltas]
+        if not parts:
+            return None
+        data = self.spark.read.parquet(*parts)
+        return data if not deltas else self.resolve(data)
+
+    def _record(self, version: int, marker: str, kind: str) -> None:
+        record = self.spark.createDataFrame([(version, marker, kind)], LOG_SCHEMA)
+        record.coalesce(1).write.mode("append").json(self.log_path)
+
+    def _next_version(self) -> int:
         last = self.last_commit()
-        return None if last is None else self.spark.read.parquet(self.snapshot_path(last.version))
+        return 0 if last is None else last.version + 1
 
     def commit(self, df: DataFrame, marker: str) -> int:
-        """Write ``df`` as the next snapshot, then record it; returns its version."""
-        last = self.last_commit()
-        version = 0 if last is None else last.version + 1
-        df.write.mode("overwrite").parquet(self.snapshot_path(version))
-        record = self.spark.createDataFrame([(version, marker)], LOG_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self.log_path)
+        """Write ``df`` as a full snapshot, then record it; returns its version."""
+        version = self._next_version()
+        df.write.mode("overwrite").parquet(self.path(version, SNAPSHOT))
+        self._record(version, marker, SNAPSHOT)
+        return version
+
+    def append(self, df: DataFrame, marker: str) -> int:
+        """Write ``df`` as a delta, then record it; returns its version."""
+        version = self._next_version()
+        df.write.mode("overwrite").parquet(self.path(version, DELTA))
+        self._record(version, marker, DELTA)
         return version
+
+    def compact(self, marker: str) -> int | None:
+        """Write the resolved table as a new snapshot when deltas are pending."""
+        _, deltas = self.live_versions()
+        if not deltas:
+            return None
+        return self.commit(self.read(), marker)
+
+    def pending_deltas(self) -> int:
+        return len(self.live_versions()[1])

@@ -58,23 +58,30 @@ def deduplicated_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.latest_per_transaction(read_transactions(spark, tables_dir))
 
 
-def merge_change_feed(spark: SparkSession, table_root: str, sales: DataFrame, changes: DataFrame) -> DataFrame:
+def versioned_sales_table(spark: SparkSession, table_root: str) -> SnapshotTable:
+    """The stored sales table of versioned rows, resolved to one winning version per id."""
+    return SnapshotTable(spark, table_root, resolve=st.merge_versions)
+
+
+def merge_change_feed(spark: SparkSession, table_root: str, sales: DataFrame, changes: DataFrame,
+                      compact_every: int = 8) -> DataFrame:
     """Merge a change feed into the stored sales table at ``table_root`` and return its live rows.
 
-    A new table starts from the de-duplicated sales. The feed is applied once:
-    the log marker holds the greatest change id merged, and a rerun with the
-    same feed finds nothing newer to do.
+    A new table starts from the de-duplicated sales. The changes not yet merged
+    are written as one delta of winning versions; the log marker holds the
+    greatest change id merged, so a rerun with the same feed finds nothing
+    newer to do. The feed is expected in change id order, as it is produced.
     """
-    table = SnapshotTable(spark, table_root)
+    table = versioned_sales_table(spark, table_root)
     if table.last_commit() is None:
-        table.commit(st.as_versioned_base(st.latest_per_transaction(sales)).withColumn("_deleted", F.lit(False)),
-                     marker="")
+        table.commit(st.as_versioned_base(st.latest_per_transaction(sales)), marker="")
     last = table.last_commit()
     newest = changes.agg(F.max("change_id")).first()[0]
     if newest is not None and (last.marker == "" or int(last.marker) < newest):
         fresh = changes if last.marker == "" else changes.where(F.col("change_id") > int(last.marker))
-        merged = st.merge_versions(table.read(), st.as_versioned_changes(fresh))
-        table.commit(merged, marker=str(newest))
+        table.append(st.merge_versions(st.as_versioned_changes(fresh)), marker=str(newest))
+        if table.pending_deltas() >= compact_every:
+            table.compact(marker=str(newest))
     return st.current_rows(table.read())
 
 
@@ -88,15 +95,16 @@ DAY_MICROS = 86_400_000_000
 
 
 def load_in_arrival_batches(spark: SparkSession, sales: DataFrame, table_root: str, batch_days: int = 365,
-                            max_batches: int | None = None) -> DataFrame:
+                            max_batches: int | None = None, compact_every: int = 4) -> DataFrame:
     """Load sales into a de-duplicated stored table in batches of ``batch_days`` of arrival time.
 
-    After each batch the merged table and the arrival time reached are
-    committed together; a restarted load skips committed batches. Passing
-    ``max_batches`` stops after that many batches (as a scheduled job would).
-    Returns the stored table.
+    Each batch, de-duplicated on its own, is committed as a delta together
+    with the arrival time reached; readers resolve the deltas against the last
+    snapshot, and every ``compact_every`` batches a new snapshot is written. A
+    restarted load skips committed batches. Passing ``max_batches`` stops after
+    that many batches (as a scheduled job would). Returns the stored table.
     """
-    table = SnapshotTable(spark, table_root)
+    table = SnapshotTable(spark, table_root, resolve=st.latest_per_transaction)
     last = table.last_commit()
     done_until = int(last.marker) if last is not None else None
     first, final = sales.agg(F.unix_micros(F.min("ingested_at")), F.unix_micros(F.max("ingested_at"))).first()
@@ -113,10 +121,9 @@ def load_in_arrival_batches(spark: SparkSession, sales: DataFrame, table_root: s
             arrived = F.col("ingested_at") <= F.timestamp_micros(F.lit(upper))
             if lower is not None:
                 arrived = arrived & (F.col("ingested_at") > F.timestamp_micros(F.lit(lower)))
-            batch = sales.where(arrived)
-            current = table.read()
-            merged = st.latest_per_transaction(batch if current is None else current.unionByName(batch))
-            table.commit(merged, marker=str(upper))
+            table.append(st.latest_per_transaction(sales.where(arrived)), marker=str(upper))
+            if table.pending_deltas() >= compact_every:
+                table.compact(marker=str(upper))
             lower = upper
             applied += 1
     stored = table.read()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators import sales_tables as st
@@ -13,16 +12,18 @@ from ledgerlens.streaming.sources import changes_stream
 
 def start_change_merge(spark: SparkSession, changes_landing: str, table_root: str, checkpoint: str,
                        initial_sales: DataFrame | None = None, files_per_batch: int | None = None,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, compact_every: int = 8) -> StreamingQuery:
     """Merge each micro-batch of changes into the snapshot table at ``table_root``.
 
     The table keeps each id's winning version, including deletes, with its
     ``changed_at`` and ``change_id``, so a change that arrives in a later batch
-    than a newer change for the same id still loses to it. The commit log
-    records the last merged batch id; a batch replayed after a restart is
-    recognised and skipped.
+    than a newer change for the same id still loses to it. Each batch is
+    written as a small delta of its winning versions; every ``compact_every``
+    batches the table is compacted into a new snapshot. The commit log records
+    the last merged batch id; a batch replayed after a restart is recognised
+    and skipped.
     """
-    table = SnapshotTable(spark, table_root)
+    table = SnapshotTable(spark, table_root, resolve=st.merge_versions)
     if table.last_commit() is None:
         base = initial_sales if initial_sales is not None else spark.createDataFrame(
             [], "transaction_id BIGINT, customer_id STRING, product STRING, category STRING, price DOUBLE, "
@@ -33,8 +34,9 @@ def start_change_merge(spark: SparkSession, changes_landing: str, table_root: st
         done = int(table.last_commit().marker.split(":")[1])
         if batch_id <= done:
             return
-        merged = st.merge_versions(table.read(), st.as_versioned_changes(batch))
-        table.commit(merged, marker=f"batch:{batch_id}")
+        table.append(st.merge_versions(st.as_versioned_changes(batch)), marker=f"batch:{batch_id}")
+        if table.pending_deltas() >= compact_every:
+            table.compact(marker=f"batch:{batch_id}")
 
     writer = (changes_stream(spark, changes_landing, files_per_batch).writeStream
               .foreachBatch(each_batch).option("checkpointLocation", checkpoint))
@@ -44,4 +46,4 @@ def start_change_merge(spark: SparkSession, changes_landing: str, table_root: st
 
 def read_table(spark: SparkSession, table_root: str) -> DataFrame:
     """Live rows of the stored table."""
-    return st.current_rows(SnapshotTable(spark, table_root).read())
+    return st.current_rows(SnapshotTable(spark, table_root, resolve=st.merge_versions).read())
