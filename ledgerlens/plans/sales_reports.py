@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import keyed, periods, ranking, reports, rows
+from ledgerlens.operators import data_quality, keyed, periods, ranking, reports, rows
 from ledgerlens.sources.tables import read_key_values, read_product_costs, read_transactions
 
 
@@ -157,3 +157,11 @@ def sequence_sum_sized_by_pairs(spark: SparkSession, tables_dir: str) -> DataFra
     """Sum of 1..n where n is the number of key/value rows."""
     n = read_key_values(spark, tables_dir).count()
     return keyed.range_sum(spark, n)
+
+
+def sale_arrival_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return data_quality.arrival_delay_profile(read_transactions(spark, tables_dir))
+
+
+def catalogue_category_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return data_quality.category_mismatches(read_transactions(spark, tables_dir), read_product_costs(spark, tables_dir))
