@@ -2,9 +2,10 @@
 
 Each job is a streaming ``groupBy`` in update mode: Spark keeps one state row
 per group and each micro-batch emits the groups it changed, which
-``foreachBatch`` writes to the batch's own folder. The current result is the
-latest row per group (``batches.latest_per_key``). Amounts are summed as
-exact cents, as in the batch reports.
+``foreachBatch`` records as a delta of an update table
+(``batches.record_updates``). The current result is the latest row per group
+(``batches.latest_per_key``). Amounts are summed as exact cents, as in the
+batch reports.
 """
 
 from __future__ import annotations
@@ -17,13 +18,16 @@ from ledgerlens.functions.dates import sale_day
 from ledgerlens.functions.labels import SEGMENT_HIGH, SEGMENT_MEDIUM, value_segment
 from ledgerlens.functions.money import amount_cents, mean_money, to_money
 from ledgerlens.functions.words import explode_words
-from ledgerlens.streaming.batches import latest_per_key, write_batch
+from ledgerlens.streaming.batches import latest_per_key, record_updates, update_table
 from ledgerlens.streaming.sources import lines_stream, sales_stream
 
 
-def _start_updates(aggregated: DataFrame, finish, out: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start_updates(aggregated: DataFrame, finish, out: str, checkpoint: str, available_now: bool,
+                   keys: list[str]) -> StreamingQuery:
+    table = update_table(aggregated.sparkSession, out, keys)
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(finish(batch), out, batch_id)
+        record_updates(table, finish(batch), batch_id)
 
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint))
@@ -41,7 +45,7 @@ def start_monthly_revenue(spark: SparkSession, landing: str, out: str, checkpoin
            .agg(F.coalesce(F.sum(amount_cents()), F.lit(0)).alias("_cents"), F.count(F.lit(1)).alias("transactions")))
     def finish(b: DataFrame) -> DataFrame:
         return b.select("year", "month", to_money("_cents").alias("revenue"), "transactions")
-    return _start_updates(agg, finish, out, checkpoint, available_now)
+    return _start_updates(agg, finish, out, checkpoint, available_now, ["year", "month"])
 
 
 def monthly_revenue(spark: SparkSession, out: str) -> DataFrame:
@@ -53,7 +57,7 @@ def start_word_count(spark: SparkSession, landing: str, out: str, checkpoint: st
     """Occurrences of each normalised word."""
     lines = lines_stream(spark, landing, files_per_batch)
     agg = explode_words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return _start_updates(agg, lambda b: b, out, checkpoint, available_now)
+    return _start_updates(agg, lambda b: b, out, checkpoint, available_now, ["word"])
 
 
 def word_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -73,7 +77,7 @@ def start_customer_segments(spark: SparkSession, landing: str, out: str, checkpo
                 .select("customer_id", "total_spend", "num_purchases",
                         mean_money("_cents", "_amounts").alias("avg_purchase_value"),
                         value_segment("total_spend", high, medium).alias("segment")))
-    return _start_updates(agg, finish, out, checkpoint, available_now)
+    return _start_updates(agg, finish, out, checkpoint, available_now, ["customer_id"])
 
 
 def customer_segments(spark: SparkSession, out: str) -> DataFrame:
@@ -88,7 +92,7 @@ def start_quality_counts(spark: SparkSession, landing: str, out: str, checkpoint
     agg = (sales.groupBy(F.date_trunc("hour", "ingested_at").alias("hour"))
            .agg(F.count(F.lit(1)).alias("processed_count"), F.count_if(p < 0).alias("error_count"),
                 F.count_if(p.isNull() | F.isnan(p)).alias("null_price_count")))
-    return _start_updates(agg, lambda b: b, out, checkpoint, available_now)
+    return _start_updates(agg, lambda b: b, out, checkpoint, available_now, ["hour"])
 
 
 def quality_counts(spark: SparkSession, out: str) -> DataFrame:

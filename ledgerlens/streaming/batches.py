@@ -1,31 +1,60 @@
 """Idempotent micro-batch outputs.
 
-A micro-batch is written to its own ``batch_id=<n>`` folder with overwrite, so a
-batch replayed after a failure replaces its earlier attempt. Running aggregates
-write only the groups a batch changed; the current result is, per key, the row
-of the latest batch.
+A micro-batch of new rows is written to its own ``batch_id=<n>`` folder with
+overwrite, so a batch replayed after a failure replaces its earlier attempt.
+
+Running aggregates emit only the groups a batch changed. Those updates go to a
+snapshot table as one delta per batch (tagged with the batch id); reading
+resolves, per key, the row of the latest batch, and every few batches the
+resolved result is compacted into a new snapshot, so reads stay in proportion
+to the number of groups rather than the number of batches. A replayed batch
+id that is already recorded is skipped.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlens.plans.stored_table import SnapshotTable
+
+COMPACT_EVERY = 8
+
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(folder)
+def _latest_rows(keys: list[str], rows: DataFrame) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
+    return rows.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+
+
+def update_table(spark: SparkSession, folder: str, keys: list[str]) -> SnapshotTable:
+    """The table of per-key updates at ``folder``, resolved to the latest row per key."""
+    return SnapshotTable(spark, folder, resolve=partial(_latest_rows, keys))
+
+
+def record_updates(table: SnapshotTable, updates: DataFrame, batch_id: int,
+                   compact_every: int = COMPACT_EVERY) -> None:
+    """Append one batch of updated groups, unless that batch is already recorded."""
+    last = table.last_commit()
+    if last is not None and int(last.marker) >= batch_id:
+        return
+    table.append(updates.withColumn("batch_id", F.lit(batch_id).cast("bigint")), marker=str(batch_id))
+    if table.pending_deltas() >= compact_every:
+        table.compact(marker=str(batch_id))
 
 
 def latest_per_key(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
-    """Per key, the row written by the latest batch (batch column dropped)."""
-    rows = read_batches(spark, folder)
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return rows.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", "batch_id")
+    """Per key, the row of the latest batch that changed it."""
+    current = update_table(spark, folder, keys).read()
+    if current is None:
+        raise ValueError(f"no batch has been recorded in {folder}")
+    return current.drop("batch_id")
 
 
 def run_available(query: StreamingQuery) -> None:

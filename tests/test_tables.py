@@ -148,3 +148,16 @@ def test_dashboard_writes_four_reports_with_revenue_laws(spark, scratch, small_t
     assert summary["top_products"].revenue <= summary["kpis"].revenue
     k = reports.kpis(read_transactions(spark, small_tables)).first()
     assert summary["kpis"].revenue == k.total_revenue
+
+
+def test_update_table_compacts_and_skips_replayed_batches(spark, scratch):
+    from ledgerlens.streaming.batches import latest_per_key, record_updates, update_table
+    table = update_table(spark, scratch + "/updates", ["k"])
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 5)], [("a", 3), ("c", 2)]]
+    for batch_id, rows in enumerate(batches):
+        record_updates(table, spark.createDataFrame(rows, "k string, n bigint"), batch_id, compact_every=2)
+    record_updates(table, spark.createDataFrame([("a", 99)], "k string, n bigint"), 1, compact_every=2)
+    got = {r.k: r.n for r in latest_per_key(spark, scratch + "/updates", ["k"]).collect()}
+    assert got == {"a": 3, "b": 5, "c": 2}
+    snapshot, deltas = table.live_versions()
+    assert snapshot is not None and len(deltas) < 2
