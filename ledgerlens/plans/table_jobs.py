@@ -3,6 +3,7 @@ incremental loads and a period-partitioned copy."""
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,6 +17,9 @@ from ledgerlens.sources.files import write_parquet
 from ledgerlens.sources.tables import read_declared, read_transaction_changes, read_transactions, table_path
 
 
+LOG = logging.getLogger(__name__)
+
+
 @dataclass
 class IngestCounts:
     valid: int
@@ -38,7 +42,8 @@ def ingest(spark: SparkSession, sales_path: str, valid_path: str, quarantine_pat
 def ingested_valid_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the sales table into a new folder and return the valid rows read back."""
     root = new_work_dir(spark, "ingest")
-    ingest(spark, table_path(tables_dir, "transactions"), f"{root}/valid", f"{root}/quarantine")
+    counts = ingest(spark, table_path(tables_dir, "transactions"), f"{root}/valid", f"{root}/quarantine")
+    LOG.info("ingested %d valid and %d quarantined sales into %s", counts.valid, counts.quarantined, root)
     return spark.read.parquet(f"{root}/valid")
 
 

@@ -63,3 +63,13 @@ def read_key_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_declared(spark, table_path(tables_dir, "text_lines"), schemas.TEXT_LINES)
+
+
+def from_rows(spark: SparkSession, rows, schema: T.StructType | str) -> DataFrame:
+    """A small table from local rows, for lookup data such as a product catalogue."""
+    return spark.createDataFrame(list(rows), schema)
+
+
+def catalogue_from_costs(spark: SparkSession, costs: dict[str, int], category: str | None = None) -> DataFrame:
+    """A product catalogue (``product, category, cost``) from a product-to-cost mapping."""
+    return from_rows(spark, [(p, category, int(c)) for p, c in costs.items()], schemas.PRODUCT_COSTS)

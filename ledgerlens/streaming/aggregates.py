@@ -106,7 +106,8 @@ def start_final_daily_revenue(spark: SparkSession, landing: str, out: str, check
 
     The watermark trails the latest sale day by the allowance; a day's row is
     emitted once, when the watermark passes the end of the day, and rows for a
-    day that is already final are dropped. Output goes to a Parquet file sink,
+    day that is already final are dropped. As in all Spark watermarks, a row
+    is judged late against the watermark reached by the previous micro-batch. Output goes to a Parquet file sink,
     whose own log makes each finalised day appear exactly once.
     """
     sales = sales_stream(spark, landing, files_per_batch)

@@ -97,3 +97,22 @@ def test_kmeans_clusters_ordered_by_spend(spark, small_tables):
     assert clusters.customer_id.is_unique and set(clusters.cluster) <= {0, 1, 2}
     means = clusters.groupby("cluster").total_spend.mean()
     assert list(means.index) == sorted(means.index) and means.is_monotonic_increasing
+
+
+def test_kmeans_recovers_well_separated_groups(spark):
+    from ledgerlens.operators.clustering import customer_clusters
+    rows, group = [], {}
+    for g, (price, purchases) in enumerate([(10.0, 2), (400.0, 10), (9000.0, 30)]):
+        for c in range(40):
+            customer = f"CUST{g}{c:03d}"
+            group[customer] = g
+            rows += [(len(rows), customer, "P", "X", price + c % 3, 1, "2023-01-01", fixtures.ARRIVED)
+                     for _ in range(purchases)]
+    clusters = customer_clusters(fixtures.sales(spark, rows), k=3).toPandas()
+    assert {r.customer_id: r.cluster for r in clusters.itertuples()} == group
+
+
+def test_catalogue_from_costs(spark):
+    from ledgerlens.sources.tables import catalogue_from_costs
+    rows = catalogue_from_costs(spark, {"Laptop": 800, "Phone": 400}, "Electronics").collect()
+    assert sorted((r.product, r.cost) for r in rows) == [("Laptop", 800), ("Phone", 400)]
