@@ -17,14 +17,21 @@ writers, so the folder can live on any file system the cluster shares.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LOG_SCHEMA = "version BIGINT, marker STRING, kind STRING"
 SNAPSHOT, DELTA = "snapshot", "delta"
 
 
+class Commit(NamedTuple):
+    version: int
+    marker: str
+    kind: str
+
+
 class SnapshotTable:
     def __init__(self, spark: SparkSession, root: str, resolve: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
@@ -33,6 +40,9 @@ class SnapshotTable:
         # Appending no records creates the log folder of a new table and
         # leaves an existing log as it is.
         self.spark.createDataFrame([], LOG_SCHEMA).write.mode("append").json(self.log_path)
+        # Commits from the latest snapshot on, read once; a table has a single
+        # writer, which keeps this list current as it commits.
+        self._commits: list[Commit] | None = None
 
     @property
     def log_path(self) -> str:
@@ -41,22 +51,25 @@ class SnapshotTable:
     def path(self, version: int, kind: str) -> str:
         return f"{self.root}/{kind}={version:08d}"
 
-    def _log(self) -> DataFrame:
-        return self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
+    def _live_commits(self) -> list[Commit]:
+        if self._commits is None:
+            log = self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
+            snapshot = log.where(F.col("kind") == SNAPSHOT).agg(F.max("version")).first()[0]
+            if snapshot is not None:
+                log = log.where(F.col("version") >= snapshot)
+            self._commits = sorted(Commit(r.version, r.marker, r.kind) for r in log.collect())
+        return self._commits
 
-    def last_commit(self) -> Row | None:
+    def last_commit(self) -> Commit | None:
         """The latest commit record (``version``, ``marker``, ``kind``), or None for a new table."""
-        rows = self._log().orderBy(F.desc("version")).limit(1).collect()
-        return rows[0] if rows else None
+        commits = self._live_commits()
+        return commits[-1] if commits else None
 
     def live_versions(self) -> tuple[int | None, list[int]]:
         """The latest snapshot version and the delta versions committed after it."""
-        log = self._log()
-        snapshot = log.where(F.col("kind") == SNAPSHOT).agg(F.max("version")).first()[0]
-        after = log.where(F.col("kind") == DELTA)
-        if snapshot is not None:
-            after = after.where(F.col("version") > snapshot)
-        return snapshot, sorted(r.version for r in after.select("version").collect())
+        commits = self._live_commits()
+        snapshot = commits[0].version if commits and commits[0].kind == SNAPSHOT else None
+        return snapshot, [c.version for c in commits if c.kind == DELTA]
 
     def read(self) -> DataFrame | None:
         """The resolved table: latest snapshot plus later deltas, or None for a new table."""
@@ -69,8 +82,11 @@ class SnapshotTable:
         return data if not deltas else self.resolve(data)
 
     def _record(self, version: int, marker: str, kind: str) -> None:
-        record = self.spark.createDataFrame([(version, marker, kind)], LOG_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self.log_path)
+        record = self.spark.range(1, numPartitions=1).select(
+            F.lit(version).cast("bigint").alias("version"), F.lit(marker).alias("marker"), F.lit(kind).alias("kind"))
+        record.write.mode("append").json(self.log_path)
+        commit = Commit(version, marker, kind)
+        self._commits = [commit] if kind == SNAPSHOT else self._live_commits() + [commit]
 
     def _next_version(self) -> int:
         last = self.last_commit()
