@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.reports import customer_segments
+from ledgerlens.session import shared_root
 
 FEATURES = ["total_spend", "num_purchases", "avg_purchase_value"]
 
 
 def customer_clusters(sales: DataFrame, k: int = 4, seed: int = 11, max_iter: int = 30) -> DataFrame:
     """Per customer: the three features and ``cluster`` in 0..k-1, ordered by centre spend."""
+    shared_root(sales.sparkSession)
     features = (customer_segments(sales)
                 .select("customer_id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
                                          for c in FEATURES])

@@ -25,6 +25,7 @@ from ledgerlens.functions.labels import value_segment
 from ledgerlens.functions.money import amount_cents, to_money
 from ledgerlens.functions.words import explode_words
 from ledgerlens.operators.reports import customer_segments
+from ledgerlens.session import shared_root
 
 # log2 of the HLL sketch's register count: relative standard error about 0.8%.
 HLL_LG_K = 14
@@ -90,6 +91,7 @@ def heavy_words(lines: DataFrame, support: float = 0.001, error: float = 0.0005)
     listed somewhere and returned. Only the short per-task lists are shuffled.
     """
     keep = math.ceil(1 / error)
+    shared_root(lines.sparkSession)
     summaries = explode_words(lines).mapInPandas(_task_top_counts(keep), HEAVY_SUMMARY).cache()
     try:
         floors, total = summaries.where(F.col("word").isNull()).agg(
@@ -163,6 +165,7 @@ def tertile_segments(sales: DataFrame) -> DataFrame:
     ceil(2N/3) of the N non-null total spends; segments then follow the usual
     rule (above high_cut High, above low_cut Medium, otherwise Low).
     """
+    shared_root(sales.sparkSession)
     per_customer = customer_segments(sales).checkpoint(eager=True)
     n = per_customer.where(F.col("total_spend").isNotNull()).count()
     low_cut, high_cut = order_statistics(per_customer, "total_spend", [(n + 2) // 3, (2 * n + 2) // 3])

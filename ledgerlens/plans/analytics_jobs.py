@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import baskets, clustering, estimates
-from ledgerlens.session import shared_root
 from ledgerlens.sources.tables import read_text_lines, read_transactions
 
 
@@ -18,7 +17,6 @@ def category_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def frequent_word_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    shared_root(spark)
     return estimates.heavy_words(read_text_lines(spark, tables_dir))
 
 
@@ -27,7 +25,6 @@ def sample_based_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def spend_tertile_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    shared_root(spark)
     return estimates.tertile_segments(read_transactions(spark, tables_dir))
 
 
@@ -36,5 +33,4 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_spend_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    shared_root(spark)
     return clustering.customer_clusters(read_transactions(spark, tables_dir))
