@@ -5,7 +5,6 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlens.operators import estimates, reports
 from ledgerlens.sources.tables import read_text_lines, read_transactions
