@@ -33,10 +33,20 @@ class Commit(NamedTuple):
 
 
 class SnapshotTable:
-    def __init__(self, spark: SparkSession, root: str, resolve: Callable[[DataFrame], DataFrame] | None = None):
+    """A stored table; ``resolve`` turns candidate rows into the table's rows (one per key).
+
+    With ``keys``, reads resolve only the snapshot rows whose key occurs in a
+    pending delta: the other snapshot rows are kept as they are (an anti join
+    on the deltas' keys), so a read scans the snapshot but shuffles only in
+    proportion to the deltas when their key set is small enough to broadcast.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, resolve: Callable[[DataFrame], DataFrame] | None = None,
+                 keys: list[str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.resolve = resolve or (lambda df: df)
+        self.keys = keys
         # Appending no records creates the log folder of a new table and
         # leaves an existing log as it is.
         self.spark.createDataFrame([], LOG_SCHEMA).write.mode("append").json(self.log_path)
@@ -74,12 +84,19 @@ class SnapshotTable:
     def read(self) -> DataFrame | None:
         """The resolved table: latest snapshot plus later deltas, or None for a new table."""
         snapshot, deltas = self.live_versions()
-        parts = ([self.path(snapshot, SNAPSHOT)] if snapshot is not None else []) + [
-            self.path(v, DELTA) for v in deltas]
-        if not parts:
-            return None
-        data = self.spark.read.parquet(*parts)
-        return data if not deltas else self.resolve(data)
+        base = self.spark.read.parquet(self.path(snapshot, SNAPSHOT)) if snapshot is not None else None
+        if not deltas:
+            return base
+        pending = self.spark.read.parquet(*[self.path(v, DELTA) for v in deltas])
+        if base is None:
+            return self.resolve(pending)
+        if not self.keys:
+            return self.resolve(base.unionByName(pending))
+        touched = pending.select(*self.keys).distinct()
+        same_key = [base[k].eqNullSafe(touched[k]) for k in self.keys]
+        kept = base.join(touched, same_key, "left_anti")
+        revised = base.join(touched, same_key, "left_semi")
+        return kept.unionByName(self.resolve(revised.unionByName(pending)))
 
     def _record(self, version: int, marker: str, kind: str) -> None:
         record = self.spark.range(1, numPartitions=1).select(

@@ -65,7 +65,7 @@ def deduplicated_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def versioned_sales_table(spark: SparkSession, table_root: str) -> SnapshotTable:
     """The stored sales table of versioned rows, resolved to one winning version per id."""
-    return SnapshotTable(spark, table_root, resolve=st.merge_versions)
+    return SnapshotTable(spark, table_root, resolve=st.merge_versions, keys=["transaction_id"])
 
 
 def merge_change_feed(spark: SparkSession, table_root: str, sales: DataFrame, changes: DataFrame,
@@ -109,7 +109,7 @@ def load_in_arrival_batches(spark: SparkSession, sales: DataFrame, table_root: s
     restarted load skips committed batches. Passing ``max_batches`` stops after
     that many batches (as a scheduled job would). Returns the stored table.
     """
-    table = SnapshotTable(spark, table_root, resolve=st.latest_per_transaction)
+    table = SnapshotTable(spark, table_root, resolve=st.latest_per_transaction, keys=["transaction_id"])
     last = table.last_commit()
     done_until = int(last.marker) if last is not None else None
     first, final = sales.agg(F.unix_micros(F.min("ingested_at")), F.unix_micros(F.max("ingested_at"))).first()

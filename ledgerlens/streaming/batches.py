@@ -35,7 +35,7 @@ def _latest_rows(keys: list[str], rows: DataFrame) -> DataFrame:
 
 def update_table(spark: SparkSession, folder: str, keys: list[str]) -> SnapshotTable:
     """The table of per-key updates at ``folder``, resolved to the latest row per key."""
-    return SnapshotTable(spark, folder, resolve=partial(_latest_rows, keys))
+    return SnapshotTable(spark, folder, resolve=partial(_latest_rows, keys), keys=keys)
 
 
 def record_updates(table: SnapshotTable, updates: DataFrame, batch_id: int,

@@ -23,7 +23,7 @@ def start_change_merge(spark: SparkSession, changes_landing: str, table_root: st
     the last merged batch id; a batch replayed after a restart is recognised
     and skipped.
     """
-    table = SnapshotTable(spark, table_root, resolve=st.merge_versions)
+    table = SnapshotTable(spark, table_root, resolve=st.merge_versions, keys=["transaction_id"])
     if table.last_commit() is None:
         base = initial_sales if initial_sales is not None else spark.createDataFrame(
             [], "transaction_id BIGINT, customer_id STRING, product STRING, category STRING, price DOUBLE, "
@@ -46,4 +46,5 @@ def start_change_merge(spark: SparkSession, changes_landing: str, table_root: st
 
 def read_table(spark: SparkSession, table_root: str) -> DataFrame:
     """Live rows of the stored table."""
-    return st.current_rows(SnapshotTable(spark, table_root, resolve=st.merge_versions).read())
+    table = SnapshotTable(spark, table_root, resolve=st.merge_versions, keys=["transaction_id"])
+    return st.current_rows(table.read())

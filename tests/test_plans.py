@@ -49,3 +49,14 @@ def test_redistribution_is_reused_by_grouping(spark, small_tables):
     plan = plan_text(reports.repartitioned_customer_totals(read_transactions(spark, small_tables), parts=10))
     assert "hashpartitioning(customer_id#" in plan and ", 10)" in plan
     assert plan.count("Exchange (") == 2
+
+
+def test_stored_table_read_keeps_untouched_rows_without_shuffling_them(spark, scratch, small_tables):
+    from ledgerlens.operators import sales_tables as st
+    from ledgerlens.plans.stored_table import SnapshotTable
+    table = SnapshotTable(spark, scratch + "/t", resolve=st.latest_per_transaction, keys=["transaction_id"])
+    sales = read_transactions(spark, small_tables)
+    table.commit(st.latest_per_transaction(sales), marker="0")
+    table.append(sales.limit(5), marker="1")
+    plan = plan_text(table.read())
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan and "LeftSemi" in plan
