@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from ledgerlens.plans import analytics_jobs, dashboard, outputs, sales_reports, table_jobs, text_reports
 from ledgerlens.sources.files import write_csv, write_json, write_parquet
 
-JOB_MODULES = (sales_reports, text_reports, outputs, table_jobs, analytics_jobs)
+JOB_MODULES = (sales_reports, text_reports, outputs, table_jobs, analytics_jobs, dashboard)
 
 
 def table_jobs_by_name() -> dict:
