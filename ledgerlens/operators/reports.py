@@ -254,6 +254,21 @@ def quality_counts(sales: DataFrame) -> DataFrame:
                      F.count_if(p.isNull() | F.isnan(p)).alias("null_price_count"))
 
 
+def observe_quality(sales: DataFrame, name: str = "price_quality"):
+    """``(sales, observation)``: the same rows, with quality counts gathered while an action runs.
+
+    Lets a job count processed and bad-price rows during the write it does
+    anyway, with no second pass; read ``observation.get`` after the action.
+    """
+    from pyspark.sql import Observation
+    seen = Observation(name)
+    p = F.col("price")
+    observed = sales.observe(seen, _rows().alias("processed_count"),
+                             F.count_if(p < 0).alias("error_count"),
+                             F.count_if(p.isNull() | F.isnan(p)).alias("null_price_count"))
+    return observed, seen
+
+
 QUALITY_COUNTS_SQL = """
 SELECT count(*)::BIGINT AS processed_count, count(*) FILTER (WHERE price < 0)::BIGINT AS error_count,
        count(*) FILTER (WHERE price IS NULL OR isnan(price))::BIGINT AS null_price_count

@@ -6,6 +6,7 @@ schema of what was written, so values read back with the types they had.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,3 +116,19 @@ def read_text_files(spark: SparkSession, path: str, by_source: bool = True) -> D
                  .select("source",
                          (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).alias("line_no"),
                          "text"))
+
+
+def read_lines_or(spark: SparkSession, path: str, fallback: list[str] | None = None) -> DataFrame:
+    """Lines of the text files at ``path`` (``source, line_no, text``).
+
+    When ``path`` does not exist and the caller passes ``fallback`` lines, those
+    lines are returned instead, numbered from 1 under the source ``<fallback>``;
+    without a fallback the missing path is an error.
+    """
+    try:
+        return read_text_files(spark, path, by_source=False)
+    except AnalysisException:
+        if fallback is None:
+            raise
+        rows = [("<fallback>", i + 1, line) for i, line in enumerate(fallback)]
+        return spark.createDataFrame(rows, "source string, line_no bigint, text string")

@@ -146,3 +146,9 @@ def test_sale_day_is_strict(spark):
     got = spark.createDataFrame([(t,) for t in texts], "d string").select(sale_day("d").alias("x")).collect()
     assert [r.x for r in got] == [dt.date(2023, 4, 5), None, None, None, None, dt.date(2024, 2, 29), None, None,
                                   None, None]
+
+
+def test_quality_counts_observed_during_a_write(spark, scratch):
+    observed, seen = reports.observe_quality(fixtures.sales(spark))
+    observed.write.parquet(scratch + "/out")
+    assert seen.get == {"processed_count": 9, "error_count": 1, "null_price_count": 1}

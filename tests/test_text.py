@@ -70,3 +70,12 @@ def test_line_numbers_exact_when_file_is_split(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == {n: t for _, _, n, t in text}
+
+
+def test_missing_text_path_uses_fallback_only_when_given(spark, scratch):
+    import pytest
+    from ledgerlens.sources.files import read_lines_or
+    lines = read_lines_or(spark, scratch + "/missing", ["one line", "two, lines."])
+    assert [(r.line_no, r.text) for r in lines.orderBy("line_no").collect()] == [(1, "one line"), (2, "two, lines.")]
+    with pytest.raises(Exception):
+        read_lines_or(spark, scratch + "/missing")
