@@ -28,3 +28,15 @@ SQL_SALE_DAY = (
     "(CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
     "THEN try_strptime(date, '%Y-%m-%d')::DATE END)"
 )
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """Start of the UTC hour of a timestamp, whatever the session time zone."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_seconds(F.floor(F.unix_seconds(t) / 3600) * 3600)
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(t) / 86400).cast("int"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.dates import SQL_SALE_DAY, sale_day
+from ledgerlens.functions.dates import SQL_SALE_DAY, sale_day, utc_day
 
 # A sale counts as late when it arrives at least this many days after its sale day,
 # and as very late beyond the second bound.
@@ -20,7 +20,7 @@ def arrival_delay_profile(sales: DataFrame, late_days: int = LATE_DAYS, very_lat
     The delay is the number of days from the sale day to the (UTC) arrival day.
     Useful to choose the lateness allowance of streaming reports.
     """
-    delay = F.datediff(F.to_date("ingested_at"), F.col("_day"))
+    delay = F.datediff(utc_day("ingested_at"), F.col("_day"))
     dated = sales.withColumn("_day", sale_day("date")).where(F.col("_day").isNotNull()).withColumn("_delay", delay)
     return (dated.groupBy(F.year("_day").alias("year"), F.month("_day").alias("month"))
             .agg(F.count(F.lit(1)).alias("sales"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlens.functions.dates import sale_day
+from ledgerlens.functions.dates import sale_day, utc_hour
 from ledgerlens.functions.labels import SEGMENT_HIGH, SEGMENT_MEDIUM, value_segment
 from ledgerlens.functions.money import amount_cents, mean_money, to_money
 from ledgerlens.functions.words import explode_words
@@ -89,7 +89,7 @@ def start_quality_counts(spark: SparkSession, landing: str, out: str, checkpoint
     """Per arrival hour (UTC): rows processed, negative prices, null or NaN prices."""
     sales = sales_stream(spark, landing, files_per_batch)
     p = F.col("price")
-    agg = (sales.groupBy(F.date_trunc("hour", "ingested_at").alias("hour"))
+    agg = (sales.groupBy(utc_hour("ingested_at").alias("hour"))
            .agg(F.count(F.lit(1)).alias("processed_count"), F.count_if(p < 0).alias("error_count"),
                 F.count_if(p.isNull() | F.isnan(p)).alias("null_price_count")))
     return _start_updates(agg, lambda b: b, out, checkpoint, available_now, ["hour"])

@@ -152,3 +152,19 @@ def test_quality_counts_observed_during_a_write(spark, scratch):
     observed, seen = reports.observe_quality(fixtures.sales(spark))
     observed.write.parquet(scratch + "/out")
     assert seen.get == {"processed_count": 9, "error_count": 1, "null_price_count": 1}
+
+
+def test_utc_hour_and_day_ignore_session_time_zone(spark):
+    from ledgerlens.functions.dates import utc_day, utc_hour
+    ts = spark.createDataFrame([(dt.datetime(2024, 3, 1, 23, 45, 10),)], "ts timestamp")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "Asia/Kolkata", "America/St_Johns"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = ts.select(F.unix_seconds(utc_hour("ts")).alias("h"), utc_day("ts").alias("d")).first()
+            results.append((row.h, row.d))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert len(set(results)) == 1
+    assert results[0][0] % 3600 == 0
