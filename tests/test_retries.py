@@ -22,10 +22,12 @@ SCRIPT = textwrap.dedent("""
     spark.sparkContext.setLogLevel("OFF")
     spark.sparkContext.setCheckpointDir(sys.argv[2])
 
+    marker_dir = sys.argv[2]
+
     def flaky(value):
         ctx = TaskContext.get()
         if ctx.attemptNumber() == 0 and ctx.partitionId() % 2 == 0 and value is not None and value % 7 == 0:
-            open(f"{sys.argv[2]}/failed-{ctx.stageId()}-{ctx.partitionId()}", "w").close()
+            open(f"{marker_dir}/failed-{ctx.stageId()}-{ctx.partitionId()}", "w").close()
             raise RuntimeError("simulated executor loss")
         return True
 
