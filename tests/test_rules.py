@@ -74,6 +74,7 @@ def test_filters(spark):
 
 
 def test_date_filter_rejects_malformed_days(spark):
+    # Deliberately malformed day texts, made up for the test.
     odd = [(1, "C", "P", "Electronics", 1.0, 1, d, fixtures.ARRIVED)
            for d in ["2023-06-01 ", "2023/06/02", "2023-02-30", "2023-06-03T00:00:00", "", None, "2023-07-01"]]
     assert rows.count_date_category(fixtures.sales(spark, odd)).first().matches == 1
@@ -141,6 +142,7 @@ def test_amounts_are_exact_in_cents(spark):
 
 def test_sale_day_is_strict(spark):
     from ledgerlens.functions.dates import sale_day
+    # Made-up day texts, most of them deliberately malformed.
     texts = ["2023-04-05", "2023-4-05", "2023-04-05 ", " 2023-04-05", "2023-02-29", "2024-02-29", "05-04-2023",
              "n/a", "", None]
     got = spark.createDataFrame([(t,) for t in texts], "d string").select(sale_day("d").alias("x")).collect()

@@ -68,6 +68,7 @@ def test_scan_fails_on_missing_path_and_wrong_type(spark, scratch):
 
 
 def test_ingest_splits_rows_with_first_reason(spark, scratch):
+    # Made-up sales with deliberately bad prices and days.
     rows = [sale(1, 10.0, 0), sale(2, None, 0), sale(3, -1.0, 0, date="bad"), sale(4, 5.0, 0, date="2024-02-30"),
             sale(5, float("nan"), 0), sale(6, 0.0, 0, customer=" c1 ")]
     fixtures.sales(spark, rows).write.parquet(scratch + "/in")
