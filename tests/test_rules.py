@@ -170,3 +170,16 @@ def test_utc_hour_and_day_ignore_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert len(set(results)) == 1
     assert results[0][0] % 3600 == 0
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd_tables):
+    from ledgerlens.operators import ranking, words
+    from ledgerlens.sources.tables import read_text_lines, read_transactions
+    sales = read_transactions(spark, odd_tables)
+    lines = read_text_lines(spark, odd_tables)
+    for build in (reports.kpis, reports.top_products, reports.customer_segments, periods.monthly_trend,
+                  ranking.top_customers_by_month, reports.category_avg_amount):
+        one, many = build(sales.repartition(1)).collect(), build(sales.repartition(13)).collect()
+        assert sorted(map(repr, one)) == sorted(map(repr, many)), build.__name__
+    assert sorted(words.word_count(lines.repartition(1)).collect()) == sorted(
+        words.word_count(lines.repartition(11)).collect())
