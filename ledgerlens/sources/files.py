@@ -25,10 +25,12 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
     Nulls are written as empty fields and empty strings as quoted ``""`` so the
     two read back apart; doubles are written in full precision. ``single_file``
-    gathers the rows into one data file, which suits small reports only.
+    gathers the finished rows into one data file (one writing task), which
+    suits small reports; the rows are moved by a shuffle so that the work
+    producing them keeps its parallelism.
     """
     if single_file:
-        df = df.coalesce(1)
+        df = df.repartition(1)
     (df.write.mode("overwrite")
        .option("header", True)
        .option("nullValue", "")

@@ -60,3 +60,13 @@ def test_stored_table_read_keeps_untouched_rows_without_shuffling_them(spark, sc
     table.append(sales.limit(5), marker="1")
     plan = plan_text(table.read())
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan and "LeftSemi" in plan
+
+
+def test_single_file_csv_keeps_aggregation_parallel(spark, small_tables, scratch):
+    import glob
+    from ledgerlens.sources.files import write_csv
+    segments = reports.customer_segments(read_transactions(spark, small_tables).repartition(4))
+    write_csv(segments, scratch + "/one", single_file=True)
+    assert len(glob.glob(scratch + "/one/*.csv")) == 1
+    plan = plan_text(segments.repartition(1))
+    assert "hashpartitioning(customer_id" in plan and "SinglePartition" in plan
