@@ -123,39 +123,61 @@ def sampled_kpis(sales: DataFrame, fraction: float = 0.01, seed: int = 17) -> Da
         (to_money("_cents") / F.lit(fraction)).alias("est_revenue"))
 
 
+# Largest number of bracketed values fetched to pick order statistics from;
+# beyond it each position is picked by its own ordered scan.
+MAX_BRACKETED_VALUES = 1_000_000
+
+
 def order_statistics(values: DataFrame, column: str, positions: list[int], accuracy: int = 10_000) -> list:
     """Exact values at 1-based ``positions`` of the ascending non-null values of ``column``.
 
     For each position an approximate quantile pair brackets the rank; values
-    below the bracket are only counted and those inside it (about
-    ``6 N / accuracy``) are ordered to pick the value. The bracket widens until
-    it provably contains the position, so the result is always exact.
-    ``values`` should be cheap to recompute (for example checkpointed).
+    below a bracket are only counted and the few inside it (about
+    ``6 N / accuracy`` each) are ordered to pick the value. Brackets widen
+    until they provably contain their position, so results are always exact.
+    All positions share one quantile pass and one counting pass; the
+    bracketed values are fetched in one ordered pass when they are few, which
+    they are by construction. ``values`` should be cheap to recompute (for
+    example checkpointed). Positions outside 1..N give None.
     """
-    v = values.select(F.col(column).alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    v = values.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
     n = v.count()
-    out = []
-    for pos in positions:
-        if not 1 <= pos <= n:
-            out.append(None)
-            continue
-        p, width = pos / n, 3.0 / accuracy
-        while True:
-            lo_p, hi_p = max(0.0, p - width), min(1.0, p + width)
-            lo, hi = v.agg(F.percentile_approx("v", [lo_p, hi_p], accuracy)).first()[0]
-            if lo_p == 0.0:
-                lo = v.agg(F.min("v")).first()[0]
-            if hi_p == 1.0:
-                hi = v.agg(F.max("v")).first()[0]
-            below, inside = v.agg(F.count_if(F.col("v") < lo),
-                                  F.count_if((F.col("v") >= lo) & (F.col("v") <= hi))).first()
+    pending = sorted({p for p in positions if 1 <= p <= n})
+    width = {p: 3.0 / accuracy for p in pending}
+    found = {}
+    while pending:
+        probs = []
+        for pos in pending:
+            probs += [max(0.0, pos / n - width[pos]), min(1.0, pos / n + width[pos])]
+        q, low, high = v.agg(F.percentile_approx("v", probs, accuracy), F.min("v"), F.max("v")).first()
+        bounds = {pos: (low if probs[2 * i] == 0.0 else q[2 * i], high if probs[2 * i + 1] == 1.0 else q[2 * i + 1])
+                  for i, pos in enumerate(pending)}
+        tallies = v.agg(*[agg for pos in pending for agg in (
+            F.count_if(F.col("v") < bounds[pos][0]),
+            F.count_if(F.col("v").between(*bounds[pos])))]).first()
+        settled = {}
+        for i, pos in enumerate(pending):
+            below, inside = tallies[2 * i], tallies[2 * i + 1]
             if below < pos <= below + inside:
-                break
-            width *= 4
-        pick = (v.where((F.col("v") >= lo) & (F.col("v") <= hi)).orderBy("v")
-                .offset(pos - below - 1).limit(1).first())
-        out.append(pick[0])
-    return out
+                settled[pos] = below
+            else:
+                width[pos] *= 4
+        if settled and sum(tallies[2 * pending.index(p) + 1] for p in settled) <= MAX_BRACKETED_VALUES:
+            inside_any = None
+            for pos in settled:
+                cond = F.col("v").between(*bounds[pos])
+                inside_any = cond if inside_any is None else inside_any | cond
+            ordered = [r.v for r in v.where(inside_any).orderBy("v").collect()]
+            for pos, below in settled.items():
+                lo, hi = bounds[pos]
+                found[pos] = [x for x in ordered if lo <= x <= hi][pos - below - 1]
+        else:
+            for pos, below in settled.items():
+                lo, hi = bounds[pos]
+                found[pos] = (v.where(F.col("v").between(lo, hi)).orderBy("v")
+                              .offset(pos - below - 1).limit(1).first()[0])
+        pending = [p for p in pending if p not in settled]
+    return [found.get(p) for p in positions]
 
 
 def tertile_segments(sales: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import baskets, clustering, estimates
+from ledgerlens.operators import baskets, clustering, customer_scores, estimates
 from ledgerlens.sources.tables import read_text_lines, read_transactions
 
 
@@ -34,3 +34,8 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_spend_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clustering.customer_clusters(read_transactions(spark, tables_dir))
+
+
+def customer_value_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores (1..5) per customer."""
+    return customer_scores.rfm_scores(read_transactions(spark, tables_dir))

@@ -3,7 +3,7 @@
 import pytest
 
 from ledgerlens.functions.labels import sql_price_tier
-from ledgerlens.operators import baskets, data_quality, estimates, keyed, periods, ranking, reports, rows, sales_tables, words
+from ledgerlens.operators import baskets, customer_scores, data_quality, estimates, keyed, periods, ranking, reports, rows, sales_tables, words
 from ledgerlens.plans import analytics_jobs, outputs, sales_reports, table_jobs, text_reports
 from ledgerlens.sources.tables import read_transactions
 from tests.support import assert_same, duck
@@ -74,6 +74,7 @@ CASES = {
                    baskets.copurchase_pairs_sql(min_support=2)),
     "arrival_delays": (sales_reports.sale_arrival_delays, data_quality.ARRIVAL_DELAY_PROFILE_SQL),
     "category_mismatch": (sales_reports.catalogue_category_mismatches, data_quality.CATEGORY_MISMATCHES_SQL),
+    "rfm": (analytics_jobs.customer_value_scores, customer_scores.rfm_scores_sql()),
     "copurchase_default": (analytics_jobs.products_bought_together, baskets.copurchase_pairs_sql()),
 }
 
