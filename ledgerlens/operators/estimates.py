@@ -25,7 +25,7 @@ from ledgerlens.functions.labels import value_segment
 from ledgerlens.functions.money import amount_cents, to_money
 from ledgerlens.functions.words import explode_words
 from ledgerlens.operators.reports import customer_segments
-from ledgerlens.session import shared_root
+from ledgerlens.session import shared_root, ship_by_value
 
 # log2 of the HLL sketch's register count: relative standard error about 0.8%.
 HLL_LG_K = 14
@@ -208,3 +208,8 @@ SELECT c.customer_id, c.total_spend, c.num_purchases, c.avg_purchase_value,
        CASE WHEN c.total_spend > t.high_cut THEN 'High Value' WHEN c.total_spend > t.low_cut THEN 'Medium Value'
             ELSE 'Low Value' END AS segment, t.low_cut, t.high_cut
 FROM c, t"""
+
+
+# The per-task word summary runs in Python workers, which may not have this
+# package installed.
+ship_by_value(__name__)

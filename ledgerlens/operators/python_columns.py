@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.session import ship_by_value
+
 # Shared lookup data larger than this many entries is refused: it is copied to
 # every executor.
 MAX_SHARED_ENTRIES = 1_000_000
@@ -92,12 +94,5 @@ def unit_profit_by_python(sales: DataFrame, costs: DataFrame) -> DataFrame:
                                      ).select("transaction_id", "product", "price", "derived")
 
 
-def _register_by_value() -> None:
-    # Executors may not have this package installed: ship these functions by value.
-    import sys
-
-    from pyspark import cloudpickle
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-_register_by_value()
+# Executors may not have this package installed.
+ship_by_value(__name__)

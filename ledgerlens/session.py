@@ -54,6 +54,18 @@ def apply_large_cluster_settings(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def ship_by_value(module_name: str) -> None:
+    """Send functions of ``module_name`` to Python workers by value.
+
+    Functions that run inside tasks are otherwise pickled by reference, which
+    needs this package installed on every executor.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up locally when unset on a local master."""
     sc = spark.sparkContext
