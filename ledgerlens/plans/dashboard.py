@@ -35,7 +35,7 @@ def build(sales: DataFrame) -> dict[str, DataFrame]:
     return {
         "kpis": reports.kpis(sales),
         "top_products": reports.top_products(sales),
-        "monthly_trend": periods.monthly_trend(sales, "month").orderBy("month"),
+        "monthly_trend": periods.monthly_trend(sales, "month"),
         "customer_segments": reports.customer_segments(sales),
     }
 
@@ -44,8 +44,9 @@ def write_reports(built: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
     """Write each report under ``out_dir``; returns the folder of each."""
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in REPORTS}
     write_json(built["kpis"], paths["kpis"])
-    write_csv(built["top_products"], paths["top_products"], single_file=True)
-    write_csv(built["monthly_trend"], paths["monthly_trend"], single_file=True)
+    write_csv(built["top_products"], paths["top_products"], single_file=True,
+              order_by=[F.desc("revenue"), F.asc_nulls_first("product")])
+    write_csv(built["monthly_trend"], paths["monthly_trend"], single_file=True, order_by=["month"])
     # Segments grow with the number of customers: written by many tasks.
     write_csv(built["customer_segments"], paths["customer_segments"])
     return paths

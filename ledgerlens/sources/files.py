@@ -20,17 +20,20 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, order_by: list | None = None) -> None:
     """Write ``df`` as CSV with a header line, replacing earlier output.
 
     Nulls are written as empty fields and empty strings as quoted ``""`` so the
     two read back apart; doubles are written in full precision. ``single_file``
     gathers the finished rows into one data file (one writing task), which
     suits small reports; the rows are moved by a shuffle so that the work
-    producing them keeps its parallelism.
+    producing them keeps its parallelism. ``order_by`` orders rows within
+    each file.
     """
     if single_file:
         df = df.repartition(1)
+    if order_by:
+        df = df.sortWithinPartitions(*order_by)
     (df.write.mode("overwrite")
        .option("header", True)
        .option("nullValue", "")

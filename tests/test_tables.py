@@ -162,3 +162,14 @@ def test_update_table_compacts_and_skips_replayed_batches(spark, scratch):
     assert got == {"a": 3, "b": 5, "c": 2}
     snapshot, deltas = table.live_versions()
     assert snapshot is not None and len(deltas) < 2
+
+
+def test_dashboard_files_are_in_reading_order(spark, scratch, small_tables):
+    import csv
+    import glob
+    dashboard.run(spark, table_path(small_tables, "transactions"), scratch + "/dash")
+    trend = list(csv.DictReader(open(glob.glob(scratch + "/dash/monthly_trend/*.csv")[0])))
+    assert [int(r["month"]) for r in trend] == sorted(int(r["month"]) for r in trend)
+    top = list(csv.DictReader(open(glob.glob(scratch + "/dash/top_products/*.csv")[0])))
+    revenue = [float(r["revenue"]) for r in top]
+    assert revenue == sorted(revenue, reverse=True)
