@@ -26,6 +26,7 @@ from ledgerlens.functions.money import amount_cents, to_money
 from ledgerlens.functions.words import explode_words
 from ledgerlens.operators.reports import customer_segments
 from ledgerlens.session import shared_root, ship_by_value
+from ledgerlens.sources.tables import ROW_POSITION
 
 # log2 of the HLL sketch's register count: relative standard error about 0.8%.
 HLL_LG_K = 14
@@ -105,16 +106,27 @@ def heavy_words(lines: DataFrame, support: float = 0.001, error: float = 0.0005)
         summaries.unpersist()
 
 
-def sampled_kpis(sales: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+# Columns hashed for a row's sampling draw when its physical position is unknown.
+SAMPLE_IDENTITY = ["transaction_id", "ingested_at", "price", "quantity"]
+
+
+def sampled_kpis(sales: DataFrame, fraction: float = 0.01, seed: int = 17,
+                 identity: list[str] | None = None) -> DataFrame:
     """Headline figures estimated from a Bernoulli sample: ``sampled_rows, est_transactions, est_revenue``.
 
-    A row is kept when a 53-bit hash of its id, arrival time, price, quantity
-    and the seed, scaled to [0, 1), is below ``fraction``.
+    A row is kept when a 53-bit hash of the seed and its ``identity`` columns,
+    scaled to [0, 1), is below ``fraction``. By default the identity is the
+    row's file and index within the file when present (see
+    ``sources.tables.read_with_row_position``), so exact copies of a row get
+    independent draws; otherwise it is the row's id, arrival, price and
+    quantity, which gives copies one shared draw. Either way the sample does
+    not depend on partitioning.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
-    draw = F.pmod(F.xxhash64(F.lit(seed), "transaction_id", "ingested_at", "price", "quantity"),
-                  F.lit(1 << 53)).cast("double") / float(1 << 53)
+    if identity is None:
+        identity = ROW_POSITION if set(ROW_POSITION) <= set(sales.columns) else SAMPLE_IDENTITY
+    draw = F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(1 << 53)).cast("double") / float(1 << 53)
     kept = sales.where(draw < F.lit(fraction)).withColumn("_amount", amount_cents())
     return kept.agg(F.count(F.lit(1)).alias("sampled_rows"),
                     F.coalesce(F.sum("_amount"), F.lit(0)).alias("_cents")).select(

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import baskets, clustering, customer_scores, estimates
-from ledgerlens.sources.tables import read_text_lines, read_transactions
+from ledgerlens.sources import schemas
+from ledgerlens.sources.tables import read_text_lines, read_transactions, read_with_row_position, table_path
 
 
 def monthly_unique_customer_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,7 +22,9 @@ def frequent_word_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_based_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return estimates.sampled_kpis(read_transactions(spark, tables_dir))
+    """KPIs estimated from a 1% sample drawn per physical row of the sales table."""
+    sales = read_with_row_position(spark, table_path(tables_dir, "transactions"), schemas.TRANSACTIONS)
+    return estimates.sampled_kpis(sales)
 
 
 def spend_tertile_segments(spark: SparkSession, tables_dir: str) -> DataFrame:

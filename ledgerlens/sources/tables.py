@@ -45,6 +45,23 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return conform(spark.read.parquet(path), schema, where=path)
 
 
+# Columns naming a row's physical position: its file and its index in that file.
+ROW_POSITION = ["_row_file", "_row_index"]
+
+
+def read_with_row_position(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Like :func:`read_declared`, plus each row's file name and index within the file.
+
+    The position tells exact copies of a row apart and does not depend on how
+    Spark splits the files into tasks.
+    """
+    raw = spark.read.parquet(path)
+    conform(raw, schema, where=path)
+    return raw.select(*[F.col(f.name) for f in schema.fields],
+                      F.col("_metadata.file_name").alias(ROW_POSITION[0]),
+                      F.col("_metadata.row_index").alias(ROW_POSITION[1]))
+
+
 def read_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_declared(spark, table_path(tables_dir, "transactions"), schemas.TRANSACTIONS)
 

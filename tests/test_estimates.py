@@ -115,3 +115,23 @@ def test_catalogue_from_costs(spark):
     from ledgerlens.sources.tables import catalogue_from_costs
     rows = catalogue_from_costs(spark, {"Laptop": 800, "Phone": 400}, "Electronics").collect()
     assert sorted((r.product, r.cost) for r in rows) == [("Laptop", 800), ("Phone", 400)]
+
+
+def test_sample_draws_copies_independently(spark, scratch):
+    from ledgerlens.sources import schemas
+    from ledgerlens.sources.tables import read_with_row_position
+    # Made-up sales where one row's copies are a third of all rows.
+    hot = (1, "CUST0007", "P", "X", 100.0, 1, "2023-01-01", fixtures.ARRIVED)
+    rows = [hot] * 10000 + [(i, "C", "P", "X", 100.0, 1, "2023-01-01", fixtures.ARRIVED) for i in range(2, 20002)]
+    fixtures.sales(spark, rows).repartition(3).write.parquet(scratch + "/copies")
+    estimates_by_split = []
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("128m", "4k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            sales = read_with_row_position(spark, scratch + "/copies", schemas.TRANSACTIONS)
+            estimates_by_split.append(estimates.sampled_kpis(sales, 0.5, seed=9).first())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert estimates_by_split[0] == estimates_by_split[1]
+    assert abs(estimates_by_split[0].est_transactions - 30000) <= 0.05 * 30000
