@@ -3,8 +3,8 @@
 * distinct customers per month: an HLL sketch per month, merged across tasks;
   it counts small months exactly and large ones within about 1%.
 * amount quantiles: Spark's ``percentile_approx`` (rank error at most N/accuracy).
-* frequent words: each task counts its own words and sends only its top
-  counters plus a bound on what it dropped (see :func:`heavy_words`).
+* frequent words: each task keeps a fixed number of counters (Misra-Gries)
+  and sends only those plus a bound on what it dropped (see :func:`heavy_words`).
 * sampled KPIs: each row is kept by a hash of its identity and the seed, so the
   sample does not depend on partitioning.
 * exact order statistics: an approximate quantile brackets the wanted rank, and
@@ -56,26 +56,33 @@ HEAVY_SUMMARY = T.StructType([
 
 
 def _task_top_counts(keep: int):
-    """Per task: its ``keep`` most frequent words with exact task counts.
-
-    Also returns one row with a null word carrying ``floor``, the largest count
-    among dropped words (0 if none), and ``total``, the task's word count.
+    """Per task: a frequent-word summary of at most ``keep`` counters (Misra-Gries).
+
+    Each Arrow batch's word counts are added to the counters; when more than
+    ``keep`` words are counted, the (keep+1)-th largest count is subtracted
+    from all and words at zero or below are dropped. The subtracted total
+    ``floor`` bounds what a word can have lost, and it is at most the task's
+    word count over ``keep + 1``. Emits each kept word with ``count`` =
+    counter + floor (never below its exact task count) and ``floor``, plus
+    one row with a null word carrying ``floor`` and ``total``, the task's
+    word count. Memory stays at ``keep`` counters plus one batch.
     """
     def summarize(batches):
-        parts, total = [], 0
+        counters = pd.Series(dtype="int64")
+        floor, total = 0, 0
         for batch in batches:
             words = batch["word"]
             total += len(words)
-            parts.append(words.value_counts(dropna=False))
-            if len(parts) >= 32:
-                parts = [pd.concat(parts).groupby(level=0).sum()]
-        if not parts:
+            merged = counters.add(words.value_counts(), fill_value=0)
+            if len(merged) > keep:
+                cut = merged.nlargest(keep + 1).iloc[-1]
+                merged = merged[merged > cut] - cut
+                floor += int(cut)
+            counters = merged
+        if total == 0:
             return
-        counts = pd.concat(parts).groupby(level=0).sum().sort_values(ascending=False, kind="stable")
-        top, rest = counts.iloc[:keep], counts.iloc[keep:]
-        floor = int(rest.iloc[0]) if len(rest) else 0
-        yield pd.DataFrame({"word": top.index.astype(object), "count": top.values.astype("int64"),
-                            "floor": floor, "total": None})
+        yield pd.DataFrame({"word": counters.index.astype(object),
+                            "count": counters.values.astype("int64") + floor, "floor": floor, "total": None})
         yield pd.DataFrame({"word": [None], "count": [None], "floor": [floor], "total": [total]})
     return summarize
 
@@ -83,14 +90,19 @@ def _task_top_counts(keep: int):
 def heavy_words(lines: DataFrame, support: float = 0.001, error: float = 0.0005) -> DataFrame:
     """Words with estimated count at least ``support`` of all words: ``word, count_estimate``.
 
-    Each task keeps its ``ceil(1/error)`` most frequent words; a word missing
-    from a task's list occurred there at most that task's ``floor`` times, and
-    floors add up to at most ``error`` times the word total. The estimate is a
-    word's listed counts plus the floors of tasks that did not list it, so it
-    lies between the exact count and the exact count plus ``error`` times the
-    total; every word with exact count at least ``support`` times the total is
-    listed somewhere and returned. Only the short per-task lists are shuffled.
+    Each task summarises its words in ``ceil(1/error)`` counters (see
+    :func:`_task_top_counts`): a listed word's count is an upper bound of its
+    task count, a word missing from a task's list occurred there at most that
+    task's ``floor`` times, and floors add up to at most ``error`` times the
+    word total. The estimate is a word's listed counts plus the floors of tasks
+    that did not list it, so it lies between the exact count and the exact
+    count plus ``error`` times the total; every word with exact count at least
+    ``support`` (at least twice ``error``) times the total is listed somewhere
+    and returned. Only the short per-task lists are shuffled, and each task
+    holds a fixed number of counters.
     """
+    if support < 2 * error:
+        raise ValueError("support must be at least twice the error")
     keep = math.ceil(1 / error)
     shared_root(lines.sparkSession)
     summaries = explode_words(lines).mapInPandas(_task_top_counts(keep), HEAVY_SUMMARY).cache()
