@@ -3,6 +3,7 @@
     python -m ledgerlens jobs
     python -m ledgerlens dashboard SALES_PARQUET OUT_DIR [--cache]
     python -m ledgerlens run JOB TABLES_DIR OUT_PATH [--format parquet|csv|json]
+    python -m ledgerlens stream JOB LANDING OUT CHECKPOINT [--continuous] [--initial SALES_PARQUET]
 
 Under ``spark-submit`` the session comes from the submit settings; run
 directly, a local session is started.
@@ -18,6 +19,20 @@ from pyspark.sql import SparkSession
 
 from ledgerlens.plans import analytics_jobs, dashboard, outputs, sales_reports, table_jobs, text_reports
 from ledgerlens.sources.files import write_csv, write_json, write_parquet
+from ledgerlens.streaming import aggregates, ingest, upsert
+
+# Streaming jobs: each takes (spark, landing, out, checkpoint, available_now=...).
+STREAM_JOBS = {
+    "ingest": lambda spark, landing, out, chk, **kw: ingest.start_ingest(
+        spark, landing, f"{out}/valid", f"{out}/quarantine", chk, **kw),
+    "changes": lambda spark, landing, out, chk, initial=None, **kw: upsert.start_change_merge(
+        spark, landing, out, chk, initial, **kw),
+    "monthly_revenue": aggregates.start_monthly_revenue,
+    "word_count": aggregates.start_word_count,
+    "customer_segments": aggregates.start_customer_segments,
+    "quality_counts": aggregates.start_quality_counts,
+    "daily_revenue": aggregates.start_final_daily_revenue,
+}
 
 JOB_MODULES = (sales_reports, text_reports, outputs, table_jobs, analytics_jobs, dashboard)
 
@@ -54,6 +69,13 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir")
     run.add_argument("out_path")
     run.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
+    stream = sub.add_parser("stream", help="run a streaming job over a landing folder")
+    stream.add_argument("job", choices=sorted(STREAM_JOBS))
+    stream.add_argument("landing")
+    stream.add_argument("out")
+    stream.add_argument("checkpoint")
+    stream.add_argument("--continuous", action="store_true", help="keep running with a one-minute trigger")
+    stream.add_argument("--initial", help="sales table the change merge starts from")
     args = parser.parse_args(argv)
 
     jobs = table_jobs_by_name()
@@ -66,6 +88,16 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "dashboard":
         dashboard.run(spark, args.sales, args.out_dir, cache_input=args.cache).show(truncate=False)
         return 0
+    if args.command == "stream":
+        from ledgerlens.sources import schemas
+        from ledgerlens.sources.tables import read_declared
+        extra = {}
+        if args.job == "changes" and args.initial:
+            extra["initial"] = read_declared(spark, args.initial, schemas.TRANSACTIONS)
+        query = STREAM_JOBS[args.job](spark, args.landing, args.out, args.checkpoint,
+                                      available_now=not args.continuous, **extra)
+        query.awaitTermination()
+        return 0 if query.exception() is None else 1
     if args.job not in jobs:
         print(f"unknown job {args.job}; see 'python -m ledgerlens jobs'", file=sys.stderr)
         return 2

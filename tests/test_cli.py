@@ -26,3 +26,14 @@ def test_unknown_job_is_refused(spark, small_tables, scratch):
 def test_dashboard_command(spark, small_tables, scratch, capsys):
     assert main(["dashboard", small_tables + "/transactions.parquet", scratch + "/dash"]) == 0
     assert "customer_segments" in capsys.readouterr().out
+
+
+def test_stream_command(spark, scratch):
+    import datetime as dt
+    from ledgerlens.sources import schemas
+    from ledgerlens.streaming import aggregates
+    rows = [(1, "C", "P", "X", 2.5, 2, "2024-01-03", dt.datetime(2024, 1, 3))]
+    spark.createDataFrame(rows, schemas.TRANSACTIONS).write.parquet(scratch + "/landing")
+    assert main(["stream", "monthly_revenue", scratch + "/landing", scratch + "/out", scratch + "/chk"]) == 0
+    assert [(r.year, r.month, r.revenue) for r in aggregates.monthly_revenue(spark, scratch + "/out").collect()] == [
+        (2024, 1, 5.0)]
