@@ -48,8 +48,15 @@ def ingested_valid_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_by_period(sales: DataFrame, path: str) -> None:
-    """Write valid sales partitioned by sale year and month, replacing earlier output."""
-    write_parquet(st.with_period(st.valid_sales(sales)), path, partition_by=["year", "month"])
+    """Write valid sales partitioned by sale year and month, replacing earlier output.
+
+    Rows are rebalanced by period first: without it every task would write a
+    small file for each month its rows touch (late arrivals make that most
+    months). Adaptive execution splits a large month over several tasks and
+    merges small ones, so files come out near the advisory partition size.
+    """
+    periods = st.with_period(st.valid_sales(sales)).hint("rebalance", "year", "month")
+    write_parquet(periods, path, partition_by=["year", "month"])
 
 
 def period_partitioned_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,3 +70,9 @@ def test_single_file_csv_keeps_aggregation_parallel(spark, small_tables, scratch
     assert len(glob.glob(scratch + "/one/*.csv")) == 1
     plan = plan_text(segments.repartition(1))
     assert "hashpartitioning(customer_id" in plan and "SinglePartition" in plan
+
+
+def test_period_write_rebalances_by_period(spark, small_tables):
+    from ledgerlens.operators import sales_tables as st
+    df = st.with_period(st.valid_sales(read_transactions(spark, small_tables))).hint("rebalance", "year", "month")
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan_text(df)
