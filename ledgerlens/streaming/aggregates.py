@@ -18,16 +18,17 @@ from ledgerlens.functions.dates import sale_day, utc_hour
 from ledgerlens.functions.labels import SEGMENT_HIGH, SEGMENT_MEDIUM, value_segment
 from ledgerlens.functions.money import amount_cents, mean_money, to_money
 from ledgerlens.functions.words import explode_words
-from ledgerlens.streaming.batches import latest_per_key, record_updates, update_table
+from ledgerlens.streaming.batches import last_batch, latest_per_key, record_updates, update_table
 from ledgerlens.streaming.sources import lines_stream, sales_stream
 
 
 def _start_updates(aggregated: DataFrame, finish, out: str, checkpoint: str, available_now: bool,
                    keys: list[str]) -> StreamingQuery:
     table = update_table(aggregated.sparkSession, out, keys)
+    last_batch(table, checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        record_updates(table, finish(batch), batch_id)
+        record_updates(table, finish(batch), batch_id, checkpoint)
 
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint))

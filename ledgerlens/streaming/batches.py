@@ -38,15 +38,34 @@ def update_table(spark: SparkSession, folder: str, keys: list[str]) -> SnapshotT
     return SnapshotTable(spark, folder, resolve=partial(_latest_rows, keys), keys=keys)
 
 
-def record_updates(table: SnapshotTable, updates: DataFrame, batch_id: int,
+def batch_marker(checkpoint: str, batch_id: int) -> str:
+    return f"{checkpoint}|{batch_id}"
+
+
+def last_batch(table: SnapshotTable, checkpoint: str) -> int:
+    """The last batch id recorded in ``table`` by the stream with ``checkpoint`` (-1 if none).
+
+    A table is written by one stream: a table recorded under another
+    checkpoint is refused, since that stream's batch ids mean other data.
+    """
+    last = table.last_commit()
+    if last is None or not last.marker:
+        return -1
+    owner, _, batch = last.marker.rpartition("|")
+    if owner != checkpoint:
+        raise ValueError(f"{table.root} is written by the stream checkpointed at {owner}, not {checkpoint}")
+    return int(batch)
+
+
+def record_updates(table: SnapshotTable, updates: DataFrame, batch_id: int, checkpoint: str,
                    compact_every: int = COMPACT_EVERY) -> None:
     """Append one batch of updated groups, unless that batch is already recorded."""
-    last = table.last_commit()
-    if last is not None and int(last.marker) >= batch_id:
+    if batch_id <= last_batch(table, checkpoint):
         return
-    table.append(updates.withColumn("batch_id", F.lit(batch_id).cast("bigint")), marker=str(batch_id))
+    marker = batch_marker(checkpoint, batch_id)
+    table.append(updates.withColumn("batch_id", F.lit(batch_id).cast("bigint")), marker=marker)
     if table.pending_deltas() >= compact_every:
-        table.compact(marker=str(batch_id))
+        table.compact(marker=marker)
 
 
 def latest_per_key(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:

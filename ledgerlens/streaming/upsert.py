@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators import sales_tables as st
 from ledgerlens.plans.stored_table import SnapshotTable
+from ledgerlens.streaming.batches import batch_marker, last_batch
 from ledgerlens.streaming.sources import changes_stream
 
 
@@ -20,23 +21,25 @@ def start_change_merge(spark: SparkSession, changes_landing: str, table_root: st
     than a newer change for the same id still loses to it. Each batch is
     written as a small delta of its winning versions; every ``compact_every``
     batches the table is compacted into a new snapshot. The commit log records
-    the last merged batch id; a batch replayed after a restart is recognised
-    and skipped.
+    the checkpoint and last merged batch id; a batch replayed after a restart
+    is recognised and skipped, and a table written under another checkpoint
+    is refused rather than silently skipped over.
     """
     table = SnapshotTable(spark, table_root, resolve=st.merge_versions, keys=["transaction_id"])
     if table.last_commit() is None:
         base = initial_sales if initial_sales is not None else spark.createDataFrame(
             [], "transaction_id BIGINT, customer_id STRING, product STRING, category STRING, price DOUBLE, "
                 "quantity BIGINT, date STRING, ingested_at TIMESTAMP")
-        table.commit(st.as_versioned_base(st.latest_per_transaction(base)), marker="batch:-1")
+        table.commit(st.as_versioned_base(st.latest_per_transaction(base)), marker=batch_marker(checkpoint, -1))
+    last_batch(table, checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        done = int(table.last_commit().marker.split(":")[1])
-        if batch_id <= done:
+        if batch_id <= last_batch(table, checkpoint):
             return
-        table.append(st.merge_versions(st.as_versioned_changes(batch)), marker=f"batch:{batch_id}")
+        marker = batch_marker(checkpoint, batch_id)
+        table.append(st.merge_versions(st.as_versioned_changes(batch)), marker=marker)
         if table.pending_deltas() >= compact_every:
-            table.compact(marker=f"batch:{batch_id}")
+            table.compact(marker=marker)
 
     writer = (changes_stream(spark, changes_landing, files_per_batch).writeStream
               .foreachBatch(each_batch).option("checkpointLocation", checkpoint))

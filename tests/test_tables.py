@@ -156,8 +156,8 @@ def test_update_table_compacts_and_skips_replayed_batches(spark, scratch):
     table = update_table(spark, scratch + "/updates", ["k"])
     batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 5)], [("a", 3), ("c", 2)]]
     for batch_id, rows in enumerate(batches):
-        record_updates(table, spark.createDataFrame(rows, "k string, n bigint"), batch_id, compact_every=2)
-    record_updates(table, spark.createDataFrame([("a", 99)], "k string, n bigint"), 1, compact_every=2)
+        record_updates(table, spark.createDataFrame(rows, "k string, n bigint"), batch_id, "chk", compact_every=2)
+    record_updates(table, spark.createDataFrame([("a", 99)], "k string, n bigint"), 1, "chk", compact_every=2)
     got = {r.k: r.n for r in latest_per_key(spark, scratch + "/updates", ["k"]).collect()}
     assert got == {"a": 3, "b": 5, "c": 2}
     snapshot, deltas = table.live_versions()
@@ -173,3 +173,12 @@ def test_dashboard_files_are_in_reading_order(spark, scratch, small_tables):
     top = list(csv.DictReader(open(glob.glob(scratch + "/dash/top_products/*.csv")[0])))
     revenue = [float(r["revenue"]) for r in top]
     assert revenue == sorted(revenue, reverse=True)
+
+
+def test_update_table_refuses_another_stream(spark, scratch):
+    import pytest
+    from ledgerlens.streaming.batches import record_updates, update_table
+    table = update_table(spark, scratch + "/updates", ["k"])
+    record_updates(table, spark.createDataFrame([("a", 1)], "k string, n bigint"), 0, "first-checkpoint")
+    with pytest.raises(ValueError):
+        record_updates(table, spark.createDataFrame([("a", 2)], "k string, n bigint"), 0, "second-checkpoint")
