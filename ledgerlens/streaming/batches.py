@@ -1,7 +1,9 @@
 """Idempotent micro-batch outputs.
 
-A micro-batch of new rows is written to its own ``batch_id=<n>`` folder with
-overwrite, so a batch replayed after a failure replaces its earlier attempt.
+Streams write into snapshot tables (``plans.stored_table``), one delta per
+micro-batch, recorded with the stream's checkpoint and the batch id. A batch
+replayed after a failure is recognised and skipped, and a table recorded by
+another stream is refused.
 
 Running aggregates emit only the groups a batch changed. Those updates go to a
 snapshot table as one delta per batch (tagged with the batch id); reading
@@ -24,10 +26,6 @@ from ledgerlens.plans.stored_table import SnapshotTable
 COMPACT_EVERY = 8
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch_id={batch_id}")
-
-
 def _latest_rows(keys: list[str], rows: DataFrame) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
     return rows.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators import sales_tables as st
-from ledgerlens.streaming.batches import write_batch
+from ledgerlens.plans.stored_table import SnapshotTable
+from ledgerlens.streaming.batches import batch_marker, last_batch
 from ledgerlens.streaming.sources import sales_stream
 
 
@@ -15,14 +16,21 @@ def start_ingest(spark: SparkSession, landing: str, valid_path: str, quarantine_
     """Validate each micro-batch of arriving sales and write both outputs.
 
     Valid rows (date as a date) and quarantined rows (with ``reason``) are
-    written to the batch's own folder in each output, so a replayed batch
-    replaces its earlier attempt and each row lands exactly once.
+    appended to two append-only tables, each batch as one delta recorded with
+    the checkpoint and batch id. A batch replayed after a restart is skipped
+    for each output that already recorded it, so each row lands exactly once;
+    outputs recorded under another checkpoint are refused.
     """
+    valid, quarantine = SnapshotTable(spark, valid_path), SnapshotTable(spark, quarantine_path)
+    for table in (valid, quarantine):
+        last_batch(table, checkpoint)
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            write_batch(st.valid_sales(batch), valid_path, batch_id)
-            write_batch(st.quarantined_sales(batch), quarantine_path, batch_id)
+            for table, rows in ((valid, st.valid_sales(batch)), (quarantine, st.quarantined_sales(batch))):
+                if batch_id > last_batch(table, checkpoint):
+                    table.append(rows, marker=batch_marker(checkpoint, batch_id))
         finally:
             batch.unpersist()
 
@@ -33,4 +41,10 @@ def start_ingest(spark: SparkSession, landing: str, valid_path: str, quarantine_
 
 
 def read_valid(spark: SparkSession, valid_path: str) -> DataFrame:
-    return spark.read.parquet(valid_path).drop("batch_id")
+    """All valid rows ingested so far."""
+    return SnapshotTable(spark, valid_path).read()
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """All quarantined rows ingested so far, with ``reason``."""
+    return SnapshotTable(spark, quarantine_path).read()
