@@ -58,6 +58,8 @@ def _session() -> SparkSession:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m ledgerlens")
+    parser.add_argument("--large-cluster", action="store_true",
+                        help="apply the suggested settings for large clusters before running")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("jobs", help="list the table jobs")
     dash = sub.add_parser("dashboard", help="write the four reports and print their summary")
@@ -85,6 +87,9 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name:40s} {doc}")
         return 0
     spark = _session()
+    if args.large_cluster:
+        from ledgerlens.session import apply_large_cluster_settings
+        apply_large_cluster_settings(spark)
     if args.command == "dashboard":
         dashboard.run(spark, args.sales, args.out_dir, cache_input=args.cache).show(truncate=False)
         return 0

@@ -37,3 +37,13 @@ def test_stream_command(spark, scratch):
     assert main(["stream", "monthly_revenue", scratch + "/landing", scratch + "/out", scratch + "/chk"]) == 0
     assert [(r.year, r.month, r.revenue) for r in aggregates.monthly_revenue(spark, scratch + "/out").collect()] == [
         (2024, 1, 5.0)]
+
+
+def test_large_cluster_settings_apply(spark, small_tables, scratch):
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert main(["--large-cluster", "run", "headline_kpis", small_tables, scratch + "/k"]) == 0
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "4000"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
