@@ -40,10 +40,16 @@ def test_stream_command(spark, scratch):
 
 
 def test_large_cluster_settings_apply(spark, small_tables, scratch):
-    old = spark.conf.get("spark.sql.shuffle.partitions")
+    from ledgerlens.session import LARGE_CLUSTER_SETTINGS
+    keys = [k for k in LARGE_CLUSTER_SETTINGS if k.startswith("spark.sql.")]
+    old = {k: spark.conf.get(k, None) for k in keys}
     try:
         assert main(["--large-cluster", "run", "headline_kpis", small_tables, scratch + "/k"]) == 0
         assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
         assert spark.conf.get("spark.sql.shuffle.partitions") == "4000"
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", old)
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
