@@ -168,3 +168,24 @@ SELECT category, CAST(floor((t_last + 1 - 1) / 12) AS INTEGER) AS next_year,
        CAST(((t_last + 1 - 1) % 12) + 1 AS INTEGER) AS next_month, slope, intercept,
        intercept + slope * (t_last + 1) AS forecast
 FROM f"""
+
+
+# Most categories a revenue matrix spreads into columns.
+MAX_PIVOT_CATEGORIES = 1000
+
+
+def category_month_pivot(sales: DataFrame, max_categories: int = MAX_PIVOT_CATEGORIES) -> DataFrame:
+    """One row per calendar month (``year, month``) and one revenue column per category.
+
+    Cells are the exact revenue of that category in that month, 0 when it had
+    no sales; sales with a null category are left out. The category list is
+    read first (a small distinct query) and must not exceed
+    ``max_categories``, so the number of columns is bounded.
+    """
+    monthly = category_monthly_revenue(sales).where(F.col("category").isNotNull())
+    names = [r[0] for r in monthly.select("category").distinct().orderBy("category")
+             .limit(max_categories + 1).collect()]
+    if len(names) > max_categories:
+        raise ValueError(f"more than {max_categories} categories to spread into columns")
+    wide = monthly.groupBy("year", "month").pivot("category", names).agg(F.sum("_cents"))
+    return wide.select("year", "month", *[to_money(F.coalesce(F.col(f"`{n}`"), F.lit(0))).alias(n) for n in names])

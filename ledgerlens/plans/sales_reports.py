@@ -202,3 +202,8 @@ def sale_arrival_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
 def catalogue_category_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per catalogue product sold: ``catalogue_category, sales, mismatched_sales`` (sold category differs)."""
     return data_quality.category_mismatches(read_transactions(spark, tables_dir), read_product_costs(spark, tables_dir))
+
+
+def category_revenue_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per calendar month with one revenue column per category."""
+    return periods.category_month_pivot(read_transactions(spark, tables_dir))

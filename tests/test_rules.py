@@ -183,3 +183,25 @@ def test_results_do_not_depend_on_partitioning(spark, odd_tables):
         assert sorted(map(repr, one)) == sorted(map(repr, many)), build.__name__
     assert sorted(words.word_count(lines.repartition(1)).collect()) == sorted(
         words.word_count(lines.repartition(11)).collect())
+
+
+def test_category_month_pivot_matches_long_form(spark, odd_tables):
+    from ledgerlens.sources.tables import read_transactions
+    sales = read_transactions(spark, odd_tables)
+    wide = periods.category_month_pivot(sales).toPandas()
+    long = {(r.category, r.year, r.month): r.revenue for r in periods.running_revenue(sales).collect()
+            if r.category is not None}
+    categories = sorted({c for c, _, _ in long})
+    assert list(wide.columns) == ["year", "month"] + categories
+    assert len(wide) == len({(y, m) for _, y, m in long})
+    for row in wide.itertuples(index=False):
+        for c in categories:
+            assert math.isclose(getattr(row, c) if c.isidentifier() else row[wide.columns.get_loc(c)],
+                                long.get((c, row.year, row.month), 0.0))
+
+
+def test_category_month_pivot_refuses_too_many_columns(spark):
+    import pytest
+    rows = [(i, "C", "P", f"cat{i}", 1.0, 1, "2023-01-01", fixtures.ARRIVED) for i in range(5)]
+    with pytest.raises(ValueError):
+        periods.category_month_pivot(fixtures.sales(spark, rows), max_categories=3)
