@@ -6,12 +6,18 @@ and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ledgerlens.llm import language_id, quality, similarity_join
+from ledgerlens.llm import decontamination, language_id, quality, sentencepieces, similarity_join
 from ledgerlens.llm.storage import share_code
 
 
+#: A merge-type SentencePiece model in the folder that TOKENIZER_DIR names.
+PIECES_FILE = "piece_bpe_32k.model"
+
+
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     share_code(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -49,3 +55,23 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_id.identify(docs, model).select(
         F.col("id").alias("doc_id"), (fold(F.col("id"), 4) == 2).alias("held_out"),
         F.col("language").alias("lang_pred"), "score")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, as it is or with its numbers, names and units changed."""
+    found = decontamination.benchmark_matches(_table(spark, tables_dir, "documents"),
+                                              _table(spark, tables_dir, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as tokens, with a tenth of the candidate merges skipped."""
+    return tokenised(_table(spark, tables_dir, "documents"))
+
+
+def tokenised(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of every document: ``(doc_id, variant, n_tokens, tokens)``."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    vocabulary = sentencepieces.load_vocabulary(os.path.join(folder, PIECES_FILE))
+    return sentencepieces.encode(docs, vocabulary).select(
+        F.col("id").alias("doc_id"), "variant", F.coalesce(F.size("tokens"), F.lit(0)).alias("n_tokens"), "tokens")
