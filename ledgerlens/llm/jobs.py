@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ledgerlens.llm import decontamination, language_id, quality, sentencepieces, similarity_join
+from ledgerlens.llm import decontamination, language_id, quality, secrets, sentencepieces, similarity_join
 from ledgerlens.llm.storage import share_code
 
 
@@ -75,3 +75,16 @@ def tokenised(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     vocabulary = sentencepieces.load_vocabulary(os.path.join(folder, PIECES_FILE))
     return sentencepieces.encode(docs, vocabulary).select(
         F.col("id").alias("doc_id"), "variant", F.coalesce(F.size("tokens"), F.lit(0)).alias("n_tokens"), "tokens")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: counts and a digest of the known forms, and all spans."""
+    docs = secrets.with_secret_spans(_table(spark, tables_dir, "documents").select("doc_id", "text"), spans_col="found")
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("found", lambda span: span["kind"] == kind)).cast("long")
+
+    counts = [count(kind).alias(f"n_{name}") for kind, name in enumerate(secrets.KNOWN_FORMS)]
+    known = F.filter("found", lambda s: s["kind"] < len(secrets.KNOWN_FORMS))
+    return docs.select("doc_id", *counts, F.sha2(secrets.spans_as_text(known), 256).alias("base_sha256"),
+                       secrets.spans_as_text(F.col("found")).alias("spans"))
