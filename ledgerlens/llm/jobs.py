@@ -10,13 +10,19 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ledgerlens.llm import decontamination, language_id, quality, secrets, sentencepieces, similarity_join
+from ledgerlens.llm import (decontamination, language_id, licenses, quality, secrets, sentencepieces, similarity_join,
+                            url_filters)
 from ledgerlens.llm.storage import share_code
 
 
 #: A merge-type SentencePiece model in the folder that TOKENIZER_DIR names.
 PIECES_FILE = "piece_bpe_32k.model"
 
+#: Which language sections of which sites are wanted.
+SITE_RULES = [url_filters.Rule(*rule) for rule in (
+    ("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"),
+    ("block", "net/fr/"))]
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     share_code(spark)
@@ -88,3 +94,13 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     known = F.filter("found", lambda s: s["kind"] < len(secrets.KNOWN_FORMS))
     return docs.select("doc_id", *counts, F.sha2(secrets.spans_as_text(known), 256).alias("base_sha256"),
                        secrets.spans_as_text(F.col("found")).alias("spans"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that documents name."""
+    return licenses.license_notices(_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages to keep by the site rules and those on their aliases."""
+    return url_filters.judge_pages(_table(spark, tables_dir, "pages"), SITE_RULES).withColumnRenamed("id", "page_id")
