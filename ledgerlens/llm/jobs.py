@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ledgerlens.llm import (decontamination, language_id, licenses, quality, secrets, sentencepieces, similarity_join,
-                            url_filters)
+from ledgerlens.llm import (decontamination, language_id, licenses, nearest_neighbours, quality, secrets, sentencepieces,
+                            similarity_join, url_filters)
 from ledgerlens.llm.storage import share_code
 
 
@@ -104,3 +104,9 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages to keep by the site rules and those on their aliases."""
     return url_filters.judge_pages(_table(spark, tables_dir, "pages"), SITE_RULES).withColumnRenamed("id", "page_id")
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    found = nearest_neighbours.nearest(_table(spark, tables_dir, "embeddings"), "id % 20 = 0")
+    return found.withColumnRenamed("id", "vec_id")
