@@ -6,12 +6,15 @@ and returns a DataFrame.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ledgerlens.llm import (decontamination, language_id, licenses, nearest_neighbours, quality, secrets, sentencepieces,
-                            similarity_join, url_filters)
+from ledgerlens.llm import (chat_formatting, decontamination, language_id, licenses, nearest_neighbours, quality,
+                            secrets, sentencepieces, similarity_join, url_filters)
 from ledgerlens.llm.storage import share_code
 
 
@@ -110,3 +113,29 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     found = nearest_neighbours.nearest(_table(spark, tables_dir, "embeddings"), "id % 20 = 0")
     return found.withColumnRenamed("id", "vec_id")
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations and read them back: what each training text holds, as counts and digests.
+
+    ``turns_sha256`` covers the role and text of every turn, ``loss_sha256`` the text
+    that the model learns to write.
+    """
+    share_code(turns.sparkSession)
+    return chat_formatting.format_conversations(turns).mapInArrow(
+        _read_back, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+                    "formatted_chars long")
+
+
+def _read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for conversation, formatted, learnt in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            turns = chat_formatting.read_turns(formatted)
+            lines = "".join(f"{role}\n{text}\n" for role, text in turns)
+            learnt_text = chat_formatting.read_learnt(formatted, [(span["start"], span["end"]) for span in learnt])
+            rows.append((conversation, len(turns), hashlib.sha256(lines.encode()).hexdigest(), len(learnt_text),
+                         hashlib.sha256(learnt_text.encode()).hexdigest(), len(formatted)))
+        names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+        yield pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in rows], pa.schema(
+            [(name, pa.string() if "sha256" in name else pa.int64()) for name in names]))

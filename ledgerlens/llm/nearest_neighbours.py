@@ -22,15 +22,17 @@ from pyspark.sql import DataFrame, functions as F
 from ledgerlens.llm.storage import stored
 
 #: Neighbours per node of the graph, and vectors that a search keeps.
-LINKS, BEAM = 32, 48
+LINKS, BEAM = 32, 128
 #: Vectors drawn as centres of the first groups at most; the driver holds them.
 MOST_CENTRES = 2048
 #: Vectors per first group, and how many groupings are made.
-GROUP_ROWS, GROUPINGS = 600, 3
+GROUP_ROWS, GROUPINGS = 6000, 5
 #: Members of one side of a node's neighbourhood that meet in one task row.
 SIDE_ROWS = 64
 #: The descent ends when a round changes less than this share of the graph's links, or after so many rounds.
-SETTLED, MOST_ROUNDS = 0.02, 6
+SETTLED, MOST_DESCENTS = 0.1, 2
+#: Steps of a search at most.
+MOST_STEPS = 4
 
 _FOUND = "id long, other long, near int"
 
@@ -143,13 +145,14 @@ def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             ids, own = members.values.field("id").to_numpy(), _matrix(members.values.field("small"))
             if len(ids) < 2:
                 continue
-            near = own @ own.T
-            np.fill_diagonal(near, -np.inf)
-            best = _top(near, min(LINKS, len(ids) - 1))
-            rows = np.arange(len(ids))[:, None]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(ids, best.shape[1])), pa.array(ids[best].ravel()),
-                 pa.array(near[rows, best].ravel().astype(np.int32))], names=["id", "other", "near"])
+            for first in range(0, len(ids), 1000):
+                some = np.arange(first, min(first + 1000, len(ids)))
+                near = own[some] @ own.T
+                near[some - first, some] = -np.inf
+                best = _top(near, min(LINKS, len(ids) - 1))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(ids[some], best.shape[1])), pa.array(ids[best].ravel()),
+                     pa.array(np.take_along_axis(near, best, 1).ravel().astype(np.int32))], names=["id", "other", "near"])
 
 
 def _best(found: DataFrame, group: str, order: tuple[str, str], count: int) -> DataFrame:
@@ -162,7 +165,7 @@ def _best(found: DataFrame, group: str, order: tuple[str, str], count: int) -> D
 def descend(small: DataFrame, graph: DataFrame) -> DataFrame:
     """Improve the graph until it settles: compare all that each node is linked to with one another."""
     size = graph.count()
-    for _ in range(MOST_ROUNDS):
+    for _ in range(MOST_DESCENTS):
         worst = graph.groupBy("id").agg(F.min("near").alias("worst"), F.count("*").alias("n"))
         worst = worst.select("id", F.when(F.col("n") >= LINKS, F.col("worst")).otherwise(-2**31).alias("worst"))
         ends = small.join(worst, "id", "left").select(F.col("id").alias("member"), "small",
@@ -215,7 +218,7 @@ def search(queries: DataFrame, graph: DataFrame, nodes: DataFrame) -> DataFrame:
     links = stored(graph.select("id", "other").union(graph.select("other", "id")).distinct(), "links")
     beam = stored(_scored(queries.select("query_id", "node"), queries, nodes), "beam")
     fresh = beam
-    for _ in range(MOST_ROUNDS):
+    for _ in range(MOST_STEPS):
         seen = fresh.join(links, fresh["node"] == links["id"]).select("query_id", F.col("other").alias("node")).distinct()
         scored = _scored(seen.join(beam, ["query_id", "node"], "left_anti"), queries, nodes)
         merged = stored(_best(beam.union(scored), "query_id", ("score", "node"), BEAM).drop("rank"), "beam")
