@@ -101,7 +101,8 @@ def main(argv: list[str] | None = None) -> int:
             extra["initial"] = read_declared(spark, args.initial, schemas.TRANSACTIONS)
         query = STREAM_JOBS[args.job](spark, args.landing, args.out, args.checkpoint,
                                       available_now=not args.continuous, **extra)
-        query.awaitTermination()
+        for running in query if isinstance(query, list) else [query]:
+            running.awaitTermination()
         return 0 if query.exception() is None else 1
     if args.job not in jobs:
         print(f"unknown job {args.job}; see 'python -m ledgerlens jobs'", file=sys.stderr)

@@ -26,12 +26,10 @@ def copurchase_pairs(sales: DataFrame, min_support: int = 20) -> DataFrame:
     baskets = (items.join(frequent, "product", "left_semi")
                .groupBy("customer_id", "_day").agg(F.array_sort(F.collect_set("product")).alias("_items"))
                .where(F.size("_items") >= 2))
-    pairs = baskets.select(F.explode(F.flatten(F.transform(
-        F.sequence(F.lit(1), F.size("_items") - 1),
-        lambda i: F.transform(F.slice("_items", i + 1, F.size("_items")),
-                              lambda b: F.struct(F.element_at("_items", i).alias("product_a"),
-                                                 b.alias("product_b")))))).alias("_pair"))
-    return (pairs.groupBy("_pair.product_a", "_pair.product_b").agg(F.count(F.lit(1)).alias("baskets"))
+    # One product at a time, so that a large basket's pairs stream by instead of filling one row.
+    firsts = baskets.select(F.posexplode("_items").alias("_at", "product_a"), "_items")
+    pairs = firsts.select("product_a", F.explode(F.slice("_items", F.col("_at") + 2, F.size("_items"))).alias("product_b"))
+    return (pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
             .where(F.col("baskets") >= min_support))
 
 

@@ -3,29 +3,26 @@
 * distinct customers per month: an HLL sketch per month, merged across tasks;
   it counts small months exactly and large ones within about 1%.
 * amount quantiles: Spark's ``percentile_approx`` (rank error at most N/accuracy).
-* frequent words: each task keeps a fixed number of counters (Misra-Gries)
-  and sends only those plus a bound on what it dropped (see :func:`heavy_words`).
+* frequent words: a sketch of bounded size per task, merged (see :func:`heavy_words`).
 * sampled KPIs: each row is kept by a hash of its identity and the seed, so the
   sample does not depend on partitioning.
-* exact order statistics: an approximate quantile brackets the wanted rank, and
-  only the few values inside the bracket are ordered (see :func:`order_statistics`).
+* exact order statistics: approximate quantiles and exact counts narrow down where
+  the wanted rank lies, until one value is left (see :func:`order_statistics`).
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlens.functions.dates import sale_day
 from ledgerlens.functions.labels import value_segment
 from ledgerlens.functions.money import amount_cents, to_money
 from ledgerlens.functions.words import explode_words
 from ledgerlens.operators.reports import customer_segments
-from ledgerlens.session import shared_root, ship_by_value
+from ledgerlens.session import shared_root
 from ledgerlens.sources.tables import ROW_POSITION
 
 # log2 of the HLL sketch's register count: relative standard error about 0.8%.
@@ -33,10 +30,13 @@ HLL_LG_K = 14
 
 
 def unique_customers_by_month(sales: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Per calendar month: ``customers_estimate`` of distinct non-null customers."""
+    """Per calendar month: ``customers_estimate`` of distinct non-null customers.
+
+    The sketch skips empty strings, so ids are counted behind a letter.
+    """
     dated = sales.withColumn("_day", sale_day("date")).where(F.col("_day").isNotNull())
     return (dated.groupBy(F.year("_day").alias("year"), F.month("_day").alias("month"))
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("customers_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("k"), "customer_id"), lg_k)).alias("customers_estimate")))
 
 
 def amount_quantiles(sales: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -47,75 +47,21 @@ def amount_quantiles(sales: DataFrame, accuracy: int = 10_000) -> DataFrame:
             .select("category", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
 
 
-HEAVY_SUMMARY = T.StructType([
-    T.StructField("word", T.StringType()),
-    T.StructField("count", T.LongType()),
-    T.StructField("floor", T.LongType()),
-    T.StructField("total", T.LongType()),
-])
-
-
-def _task_top_counts(keep: int):
-    """Per task: a frequent-word summary of at most ``keep`` counters (Misra-Gries).
-
-    Each Arrow batch's word counts are added to the counters; when more than
-    ``keep`` words are counted, the (keep+1)-th largest count is subtracted
-    from all and words at zero or below are dropped. The subtracted total
-    ``floor`` bounds what a word can have lost, and it is at most the task's
-    word count over ``keep + 1``. Emits each kept word with ``count`` =
-    counter + floor (never below its exact task count) and ``floor``, plus
-    one row with a null word carrying ``floor`` and ``total``, the task's
-    word count. Memory stays at ``keep`` counters plus one batch.
-    """
-    def summarize(batches):
-        counters = pd.Series(dtype="int64")
-        floor, total = 0, 0
-        for batch in batches:
-            words = batch["word"]
-            total += len(words)
-            merged = counters.add(words.value_counts(), fill_value=0)
-            if len(merged) > keep:
-                cut = merged.nlargest(keep + 1).iloc[-1]
-                merged = merged[merged > cut] - cut
-                floor += int(cut)
-            counters = merged
-        if total == 0:
-            return
-        yield pd.DataFrame({"word": counters.index.astype(object),
-                            "count": counters.values.astype("int64") + floor, "floor": floor, "total": None})
-        yield pd.DataFrame({"word": [None], "count": [None], "floor": [floor], "total": [total]})
-    return summarize
-
-
 def heavy_words(lines: DataFrame, support: float = 0.001, error: float = 0.0005) -> DataFrame:
     """Words with estimated count at least ``support`` of all words: ``word, count_estimate``.
 
-    Each task summarises its words in ``ceil(1/error)`` counters (see
-    :func:`_task_top_counts`): a listed word's count is an upper bound of its
-    task count, a word missing from a task's list occurred there at most that
-    task's ``floor`` times, and floors add up to at most ``error`` times the
-    word total. The estimate is a word's listed counts plus the floors of tasks
-    that did not list it, so it lies between the exact count and the exact
-    count plus ``error`` times the total; every word with exact count at least
-    ``support`` (at least twice ``error``) times the total is listed somewhere
-    and returned. Only the short per-task lists are shuffled, and each task
-    holds a fixed number of counters.
+    Each task counts words in a sketch of bounded size and only the sketches are
+    merged. An estimate is never below the exact count and at most ``error`` times
+    the word total above it, so every word with at least ``support`` is returned.
     """
     if support < 2 * error:
         raise ValueError("support must be at least twice the error")
-    keep = math.ceil(1 / error)
-    shared_root(lines.sparkSession)
-    summaries = explode_words(lines).mapInPandas(_task_top_counts(keep), HEAVY_SUMMARY).cache()
-    try:
-        floors, total = summaries.where(F.col("word").isNull()).agg(
-            F.coalesce(F.sum("floor"), F.lit(0)), F.coalesce(F.sum("total"), F.lit(0))).first()
-        estimates = (summaries.where(F.col("word").isNotNull())
-                     .groupBy("word").agg(F.sum(F.col("count") - F.col("floor")).alias("_listed"))
-                     .select("word", (F.col("_listed") + F.lit(floors)).alias("count_estimate"))
-                     .where(F.col("count_estimate") >= F.lit(support * total)))
-        return estimates.checkpoint(eager=True)
-    finally:
-        summaries.unpersist()
+    most, tracked = math.ceil(2 / support), math.ceil(5 / error)
+    counted = explode_words(lines).agg(F.expr(f"approx_top_k(word, {most}, {max(most, tracked)})").alias("_top"),
+                                       F.count("word").alias("_total"))
+    return (counted.select(F.explode("_top").alias("_word"), "_total")
+            .where(F.col("_word.count") >= F.lit(support) * F.col("_total"))
+            .select(F.col("_word.item").alias("word"), F.col("_word.count").alias("count_estimate")))
 
 
 # Columns hashed for a row's sampling draw when its physical position is unknown.
@@ -147,60 +93,50 @@ def sampled_kpis(sales: DataFrame, fraction: float = 0.01, seed: int = 17,
         (to_money("_cents") / F.lit(fraction)).alias("est_revenue"))
 
 
-# Largest number of bracketed values fetched to pick order statistics from;
-# beyond it each position is picked by its own ordered scan.
-MAX_BRACKETED_VALUES = 1_000_000
-
-
 def order_statistics(values: DataFrame, column: str, positions: list[int], accuracy: int = 10_000) -> list:
     """Exact values at 1-based ``positions`` of the ascending non-null values of ``column``.
 
-    For each position an approximate quantile pair brackets the rank; values
-    below a bracket are only counted and the few inside it (about
-    ``6 N / accuracy`` each) are ordered to pick the value. Brackets widen
-    until they provably contain their position, so results are always exact.
-    All positions share one quantile pass and one counting pass; the
-    bracketed values are fetched in one ordered pass when they are few, which
-    they are by construction. ``values`` should be cheap to recompute (for
-    example checkpointed). Positions outside 1..N give None.
+    Each position is known to lie in an interval of values. An approximate quantile
+    inside the interval gives two values around the position, and counting what lies
+    below and at them either finds the position's value or narrows the interval to
+    one without them. So only a few numbers reach the driver, however many values
+    there are and however often one repeats. All positions share the passes.
+    ``values`` should be cheap to recompute (for example checkpointed). Positions
+    outside 1..N give None.
     """
     v = values.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
     n = v.count()
-    pending = sorted({p for p in positions if 1 <= p <= n})
-    width = {p: 3.0 / accuracy for p in pending}
+    # Position -> exclusive ends of its interval, and how many values lie below and inside.
+    open_: dict[int, tuple] = {p: (None, None, 0, n) for p in positions if 1 <= p <= n}
     found = {}
-    while pending:
-        probs = []
-        for pos in pending:
-            probs += [max(0.0, pos / n - width[pos]), min(1.0, pos / n + width[pos])]
-        q, low, high = v.agg(F.percentile_approx("v", probs, accuracy), F.min("v"), F.max("v")).first()
-        bounds = {pos: (low if probs[2 * i] == 0.0 else q[2 * i], high if probs[2 * i + 1] == 1.0 else q[2 * i + 1])
-                  for i, pos in enumerate(pending)}
-        tallies = v.agg(*[agg for pos in pending for agg in (
-            F.count_if(F.col("v") < bounds[pos][0]),
-            F.count_if(F.col("v").between(*bounds[pos])))]).first()
-        settled = {}
-        for i, pos in enumerate(pending):
-            below, inside = tallies[2 * i], tallies[2 * i + 1]
-            if below < pos <= below + inside:
-                settled[pos] = below
+    while open_:
+        guesses = []
+        for pos, (low, high, below, inside) in open_.items():
+            within = F.lit(True)
+            if low is not None:
+                within = within & (F.col("v") > low)
+            if high is not None:
+                within = within & (F.col("v") < high)
+            rank, width = (pos - below) / inside, 1.5 / accuracy
+            guesses.append(F.percentile_approx(F.when(within, F.col("v")), [max(0.0, rank - width), min(1.0, rank + width)],
+                                               accuracy))
+        ends = list(v.agg(*guesses).first())
+        tallies = v.agg(*[F.count_if(test) for a, b in ends
+                          for test in (F.col("v") < a, F.col("v") <= a, F.col("v") < b, F.col("v") <= b)]).first()
+        narrowed = {}
+        for k, (pos, (low, high, below, inside)) in enumerate(open_.items()):
+            (a, b), (under_a, to_a, under_b, to_b) = ends[k], tallies[4 * k:4 * k + 4]
+            if pos <= under_a:
+                narrowed[pos] = (low, a, below, under_a - below)
+            elif pos <= to_a:
+                found[pos] = a
+            elif pos <= under_b:
+                narrowed[pos] = (a, b, to_a, under_b - to_a)
+            elif pos <= to_b:
+                found[pos] = b
             else:
-                width[pos] *= 4
-        if settled and sum(tallies[2 * pending.index(p) + 1] for p in settled) <= MAX_BRACKETED_VALUES:
-            inside_any = None
-            for pos in settled:
-                cond = F.col("v").between(*bounds[pos])
-                inside_any = cond if inside_any is None else inside_any | cond
-            ordered = [r.v for r in v.where(inside_any).orderBy("v").collect()]
-            for pos, below in settled.items():
-                lo, hi = bounds[pos]
-                found[pos] = [x for x in ordered if lo <= x <= hi][pos - below - 1]
-        else:
-            for pos, below in settled.items():
-                lo, hi = bounds[pos]
-                found[pos] = (v.where(F.col("v").between(lo, hi)).orderBy("v")
-                              .offset(pos - below - 1).limit(1).first()[0])
-        pending = [p for p in pending if p not in settled]
+                narrowed[pos] = (b, high, to_b, below + inside - to_b)
+        open_ = narrowed
     return [found.get(p) for p in positions]
 
 
@@ -232,8 +168,3 @@ SELECT c.customer_id, c.total_spend, c.num_purchases, c.avg_purchase_value,
        CASE WHEN c.total_spend > t.high_cut THEN 'High Value' WHEN c.total_spend > t.low_cut THEN 'Medium Value'
             ELSE 'Low Value' END AS segment, t.low_cut, t.high_cut
 FROM c, t"""
-
-
-# The per-task word summary runs in Python workers, which may not have this
-# package installed.
-ship_by_value(__name__)

@@ -8,7 +8,7 @@ year and month (``period="year_month"``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import sale_day
@@ -170,22 +170,23 @@ SELECT category, CAST(floor((t_last + 1 - 1) / 12) AS INTEGER) AS next_year,
 FROM f"""
 
 
-# Most categories a revenue matrix spreads into columns.
-MAX_PIVOT_CATEGORIES = 1000
+def category_month_pivot(sales: DataFrame, categories: list[str]) -> DataFrame:
+    """One row per calendar month (``year, month``), one revenue column per category, and ``other``.
 
+    Cells are the exact revenue of that category in that month, 0 when it had no
+    sales. ``other`` holds the revenue of all further categories and of sales
+    without one, so a row adds up to the month's revenue. Category names become
+    column names, so they may not differ only in case or be called like the
+    other columns.
+    """
+    names = ["year", "month", *categories, "other"]
+    if len({name.lower() for name in names}) < len(names):
+        raise ValueError(f"categories can't become columns with clashing names: {categories}")
+    monthly = category_monthly_revenue(sales)
+    known = F.coalesce(F.col("category").isin(*categories), F.lit(False))
 
-def category_month_pivot(sales: DataFrame, max_categories: int = MAX_PIVOT_CATEGORIES) -> DataFrame:
-    """One row per calendar month (``year, month``) and one revenue column per category.
+    def revenue(belongs: Column, name: str) -> Column:
+        return to_money(F.coalesce(F.sum(F.when(belongs, F.col("_cents"))), F.lit(0))).alias(name)
 
-    Cells are the exact revenue of that category in that month, 0 when it had
-    no sales; sales with a null category are left out. The category list is
-    read first (a small distinct query) and must not exceed
-    ``max_categories``, so the number of columns is bounded.
-    """
-    monthly = category_monthly_revenue(sales).where(F.col("category").isNotNull())
-    names = [r[0] for r in monthly.select("category").distinct().orderBy("category")
-             .limit(max_categories + 1).collect()]
-    if len(names) > max_categories:
-        raise ValueError(f"more than {max_categories} categories to spread into columns")
-    wide = monthly.groupBy("year", "month").pivot("category", names).agg(F.sum("_cents"))
-    return wide.select("year", "month", *[to_money(F.coalesce(F.col(f"`{n}`"), F.lit(0))).alias(n) for n in names])
+    return monthly.groupBy("year", "month").agg(
+        *[revenue(F.col("category") == name, name) for name in categories], revenue(~known, "other"))

@@ -16,13 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.operators.rows import with_unit_cost
 from ledgerlens.session import ship_by_value
 
-# Shared lookup data larger than this many entries is refused: it is copied to
-# every executor.
-MAX_SHARED_ENTRIES = 1_000_000
-
-
 def with_python_column(df: DataFrame, fn: Callable, return_type: T.DataType | str, inputs: list[str],
                        name: str = "derived") -> DataFrame:
     """Add column ``name`` = ``fn(*inputs)`` per row; null inputs reach ``fn`` as ``None``.
@@ -37,12 +33,10 @@ def with_shared_lookup_column(df: DataFrame, fn: Callable, return_type: T.DataTy
                               shared: Mapping, name: str = "derived") -> DataFrame:
     """Add ``name`` = ``fn(*inputs, shared)``, with ``shared`` sent once to each executor.
 
-    ``shared`` is read-only lookup data (for example product to cost); it is
-    broadcast, not captured in the function, so it is shipped once per
+    ``shared`` is read-only lookup data that the caller already holds; for a
+    table, join it and pass its columns to the function instead. It is broadcast, not captured in the function, so it is shipped once per
     executor rather than once per task.
     """
-    if len(shared) > MAX_SHARED_ENTRIES:
-        raise ValueError(f"shared lookup has {len(shared)} entries; at most {MAX_SHARED_ENTRIES} are broadcast")
     spark = df.sparkSession
     handle = spark.sparkContext.broadcast(dict(shared))
 
@@ -52,17 +46,6 @@ def with_shared_lookup_column(df: DataFrame, fn: Callable, return_type: T.DataTy
     return with_python_column(df, apply, return_type, inputs, name)
 
 
-def bounded_lookup(table: DataFrame, key: str, value: str, max_entries: int = MAX_SHARED_ENTRIES) -> dict:
-    """A small table as a dict, after checking it has at most ``max_entries`` rows and unique keys."""
-    limited = table.select(key, value).limit(max_entries + 1).collect()
-    if len(limited) > max_entries:
-        raise ValueError(f"lookup table has more than {max_entries} rows")
-    out = {r[0]: r[1] for r in limited}
-    if len(out) != len(limited):
-        raise ValueError(f"lookup keys in column {key} are not unique")
-    return out
-
-
 def tier_of_price(price):
     """The price-tier rule in plain Python: below 100 Budget, below 500 Mid-range, else Premium."""
     if price is None or math.isnan(price):
@@ -74,11 +57,11 @@ def tier_of_price(price):
     return "Premium"
 
 
-def profit_from_lookup(product, price, costs):
-    """Unit price minus the catalogue cost of the exact product name (0 when unknown)."""
+def profit_over_cost(price, cost):
+    """Unit price minus the catalogue cost."""
     if price is None or math.isnan(price):
         return None
-    return float(price - costs.get(product, 0)) if product is not None else float(price)
+    return float(price - cost)
 
 
 def price_tier_by_python(sales: DataFrame) -> DataFrame:
@@ -88,10 +71,13 @@ def price_tier_by_python(sales: DataFrame) -> DataFrame:
 
 
 def unit_profit_by_python(sales: DataFrame, costs: DataFrame) -> DataFrame:
-    """``transaction_id, product, price, derived`` with profit from a broadcast cost lookup."""
-    lookup = bounded_lookup(costs, "product", "cost")
-    return with_shared_lookup_column(sales, profit_from_lookup, T.DoubleType(), ["product", "price"], lookup
-                                     ).select("transaction_id", "product", "price", "derived")
+    """``transaction_id, product, price, derived`` with profit from the joined catalogue cost.
+
+    The catalogue is joined first, so Spark picks the join by its size and no
+    lookup data passes through the driver.
+    """
+    return with_python_column(with_unit_cost(sales, costs), profit_over_cost, T.DoubleType(), ["price", "cost"]).select(
+        "transaction_id", "product", "price", "derived")
 
 
 # Executors may not have this package installed.

@@ -49,7 +49,7 @@ def parquet_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schemas.TRANSACTIONS).parquet(target)
 
 
-def segments_csv_round_trip(spark: SparkSession, tables_dir: str, single_file: bool = True) -> DataFrame:
+def segments_csv_round_trip(spark: SparkSession, tables_dir: str, single_file: bool = False) -> DataFrame:
     """Write the customer segments report as CSV with a header and read it back."""
     target = new_work_dir(spark, "segments-csv")
     write_csv(reports.customer_segments(read_transactions(spark, tables_dir)), target, single_file=single_file)
@@ -86,7 +86,7 @@ def price_tier_by_python(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unit_profit_by_python(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``transaction_id, product, price, derived`` with profit from a broadcast cost lookup."""
+    """``transaction_id, product, price, derived`` with profit from the catalogue cost."""
     return python_columns.unit_profit_by_python(read_transactions(spark, tables_dir),
                                                 read_product_costs(spark, tables_dir))
 

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import data_quality, keyed, periods, ranking, reports, rows
 from ledgerlens.sources.tables import read_key_values, read_product_costs, read_transactions
 
+# The shops' product categories, as columns of the revenue matrix.
+CATEGORIES = ["Electronics", "Accessories", "Audio", "Wearables", "Storage", "Networking"]
+
 
 def enriched_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add ``total_amount`` (price rounded to cents times quantity), ``month`` and ``quarter``."""
@@ -205,5 +208,5 @@ def catalogue_category_mismatches(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def category_revenue_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per calendar month with one revenue column per category."""
-    return periods.category_month_pivot(read_transactions(spark, tables_dir))
+    """One row per calendar month with one revenue column per category and one for all others."""
+    return periods.category_month_pivot(read_transactions(spark, tables_dir), CATEGORIES)

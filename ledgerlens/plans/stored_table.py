@@ -4,8 +4,8 @@ Each batch of changes is written as its own delta folder and then recorded in
 the commit log, so a batch costs time in proportion to its own size, not the
 table's. Readers take the latest snapshot plus the deltas committed after it
 and resolve them with the caller's rule (for sales: one winning row per id).
-Every few batches the resolved table is written as a new snapshot
-(compaction), which bounds how many deltas a reader has to resolve.
+Once a few deltas add up to a fixed share of the snapshot, the resolved table
+is written as a new snapshot (compaction). Reading a table writes nothing.
 
 A job that stops half way leaves an unrecorded folder, which the next run
 overwrites, so a batch is never applied twice. The log also records how far
@@ -19,10 +19,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "version BIGINT, marker STRING, kind STRING"
+LOG_SCHEMA = "version BIGINT, marker STRING, kind STRING, rows BIGINT"
 SNAPSHOT, DELTA = "snapshot", "delta"
 
 
@@ -30,6 +31,7 @@ class Commit(NamedTuple):
     version: int
     marker: str
     kind: str
+    rows: int
 
 
 class SnapshotTable:
@@ -47,9 +49,6 @@ class SnapshotTable:
         self.root = root.rstrip("/")
         self.resolve = resolve or (lambda df: df)
         self.keys = keys
-        # Appending no records creates the log folder of a new table and
-        # leaves an existing log as it is.
-        self.spark.createDataFrame([], LOG_SCHEMA).write.mode("append").json(self.log_path)
         # Commits from the latest snapshot on, read once; a table has a single
         # writer, which keeps this list current as it commits.
         self._commits: list[Commit] | None = None
@@ -63,11 +62,16 @@ class SnapshotTable:
 
     def _live_commits(self) -> list[Commit]:
         if self._commits is None:
-            log = self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
+            try:
+                log = self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                log = self.spark.createDataFrame([], LOG_SCHEMA)
             snapshot = log.where(F.col("kind") == SNAPSHOT).agg(F.max("version")).first()[0]
             if snapshot is not None:
                 log = log.where(F.col("version") >= snapshot)
-            self._commits = sorted(Commit(r.version, r.marker, r.kind) for r in log.collect())
+            self._commits = sorted(Commit(r.version, r.marker, r.kind, r.rows) for r in log.collect())
         return self._commits
 
     def last_commit(self) -> Commit | None:
@@ -98,11 +102,18 @@ class SnapshotTable:
         revised = base.join(touched, same_key, "left_semi")
         return kept.unionByName(self.resolve(revised.unionByName(pending)))
 
-    def _record(self, version: int, marker: str, kind: str) -> None:
+    def _write(self, df: DataFrame, version: int, marker: str, kind: str) -> None:
+        """Write the rows of a commit, then record it with their number."""
+        seen = Observation()
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(self.path(version, kind))
+        self._record(version, marker, kind, seen.get["rows"])
+
+    def _record(self, version: int, marker: str, kind: str, rows: int) -> None:
         record = self.spark.range(1, numPartitions=1).select(
-            F.lit(version).cast("bigint").alias("version"), F.lit(marker).alias("marker"), F.lit(kind).alias("kind"))
+            F.lit(version).cast("bigint").alias("version"), F.lit(marker).alias("marker"), F.lit(kind).alias("kind"),
+            F.lit(rows).cast("bigint").alias("rows"))
         record.write.mode("append").json(self.log_path)
-        commit = Commit(version, marker, kind)
+        commit = Commit(version, marker, kind, rows)
         self._commits = [commit] if kind == SNAPSHOT else self._live_commits() + [commit]
 
     def _next_version(self) -> int:
@@ -112,15 +123,13 @@ class SnapshotTable:
     def commit(self, df: DataFrame, marker: str) -> int:
         """Write ``df`` as a full snapshot, then record it; returns its version."""
         version = self._next_version()
-        df.write.mode("overwrite").parquet(self.path(version, SNAPSHOT))
-        self._record(version, marker, SNAPSHOT)
+        self._write(df, version, marker, SNAPSHOT)
         return version
 
     def append(self, df: DataFrame, marker: str) -> int:
         """Write ``df`` as a delta, then record it; returns its version."""
         version = self._next_version()
-        df.write.mode("overwrite").parquet(self.path(version, DELTA))
-        self._record(version, marker, DELTA)
+        self._write(df, version, marker, DELTA)
         return version
 
     def compact(self, marker: str) -> int | None:
@@ -130,5 +139,14 @@ class SnapshotTable:
             return None
         return self.commit(self.read(), marker)
 
+    def worth_compacting(self, least_deltas: int, share: float = 0.25) -> bool:
+        """Whether so many deltas are pending, and they add up to ``share`` of the snapshot's rows.
+
+        The second test keeps small batches from rewriting a large table each time.
+        """
+        commits = self._live_commits()
+        rows = {kind: sum(c.rows for c in commits if c.kind == kind) for kind in (SNAPSHOT, DELTA)}
+        return self.pending_deltas() >= least_deltas and rows[DELTA] >= share * rows[SNAPSHOT]
+
     def pending_deltas(self) -> int:
         return len(self.live_versions()[1])

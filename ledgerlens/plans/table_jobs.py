@@ -47,6 +47,11 @@ def ingested_valid_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/valid")
 
 
+def by_period(sales: DataFrame) -> DataFrame:
+    """Valid sales with the year and month of the sale."""
+    return st.with_period(st.valid_sales(sales))
+
+
 def write_by_period(sales: DataFrame, path: str) -> None:
     """Write valid sales partitioned by sale year and month, replacing earlier output.
 
@@ -55,15 +60,16 @@ def write_by_period(sales: DataFrame, path: str) -> None:
     months). Adaptive execution splits a large month over several tasks and
     merges small ones, so files come out near the advisory partition size.
     """
-    periods = st.with_period(st.valid_sales(sales)).hint("rebalance", "year", "month")
+    periods = by_period(sales).hint("rebalance", "year", "month")
     write_parquet(periods, path, partition_by=["year", "month"])
 
 
 def period_partitioned_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write valid sales partitioned by year and month to a new folder and read them back."""
     target = new_work_dir(spark, "sales-by-period")
-    write_by_period(read_transactions(spark, tables_dir), target)
-    return spark.read.parquet(target)
+    sales = read_transactions(spark, tables_dir)
+    write_by_period(sales, target)
+    return spark.read.schema(by_period(sales).schema).parquet(target)
 
 
 def deduplicated_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,7 +99,7 @@ def merge_change_feed(spark: SparkSession, table_root: str, sales: DataFrame, ch
     if newest is not None and (last.marker == "" or int(last.marker) < newest):
         fresh = changes if last.marker == "" else changes.where(F.col("change_id") > int(last.marker))
         table.append(st.merge_versions(st.as_versioned_changes(fresh)), marker=str(newest))
-        if table.pending_deltas() >= compact_every:
+        if table.worth_compacting(compact_every):
             table.compact(marker=str(newest))
     return st.current_rows(table.read())
 
@@ -108,37 +114,32 @@ DAY_MICROS = 86_400_000_000
 
 
 def load_in_arrival_batches(spark: SparkSession, sales: DataFrame, table_root: str, batch_days: int = 365,
-                            max_batches: int | None = None, compact_every: int = 4) -> DataFrame:
+                            compact_every: int = 4) -> DataFrame:
     """Load sales into a de-duplicated stored table in batches of ``batch_days`` of arrival time.
 
-    Each batch, de-duplicated on its own, is committed as a delta together
-    with the arrival time reached; readers resolve the deltas against the last
-    snapshot, and every ``compact_every`` batches a new snapshot is written. A
-    restarted load skips committed batches. Passing ``max_batches`` stops after
-    that many batches (as a scheduled job would). Returns the stored table.
+    Each batch, de-duplicated on its own, is committed as a delta together with
+    the arrival time reached and how many rows had exactly that time. A restarted
+    load goes on from there. If more rows with that time have come since, it reads
+    that instant again; de-duplication absorbs the repeats. Returns the stored table.
     """
     table = SnapshotTable(spark, table_root, resolve=st.latest_per_transaction, keys=["transaction_id"])
-    last = table.last_commit()
-    done_until = int(last.marker) if last is not None else None
-    first, final = sales.agg(F.unix_micros(F.min("ingested_at")), F.unix_micros(F.max("ingested_at"))).first()
+    arrival = F.unix_micros("ingested_at")
+    first, final = sales.agg(F.min(arrival), F.max(arrival)).first()
     if first is not None:
-        lower = done_until
-        upper = first - 1
-        applied = 0
-        while upper < final:
-            upper = min(upper + batch_days * DAY_MICROS, final)
-            if done_until is not None and upper <= done_until:
-                continue
-            if max_batches is not None and applied >= max_batches:
-                break
-            arrived = F.col("ingested_at") <= F.timestamp_micros(F.lit(upper))
-            if lower is not None:
-                arrived = arrived & (F.col("ingested_at") > F.timestamp_micros(F.lit(lower)))
-            table.append(st.latest_per_transaction(sales.where(arrived)), marker=str(upper))
-            if table.pending_deltas() >= compact_every:
-                table.compact(marker=str(upper))
+        lower = first - 1
+        last = table.last_commit()
+        if last is not None:
+            reached, known = map(int, last.marker.split(":"))
+            lower = reached - int(sales.where(arrival == reached).count() > known)
+        while lower < final:
+            upper = min(lower + batch_days * DAY_MICROS, final)
+            batch = sales.where((F.col("ingested_at") > F.timestamp_micros(F.lit(lower)))
+                                & (F.col("ingested_at") <= F.timestamp_micros(F.lit(upper))))
+            marker = f"{upper}:{batch.where(arrival == upper).count()}"
+            table.append(st.latest_per_transaction(batch), marker=marker)
+            if table.worth_compacting(compact_every):
+                table.compact(marker=marker)
             lower = upper
-            applied += 1
     stored = table.read()
     return stored if stored is not None else sales.limit(0)
 

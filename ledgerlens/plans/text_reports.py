@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import words
 from ledgerlens.session import new_work_dir
-from ledgerlens.sources.files import read_text_files, write_text_files
+from ledgerlens.sources.files import read_plain_lines, read_text_files, write_text_files
 from ledgerlens.sources.tables import read_text_lines
 
 
@@ -39,4 +39,4 @@ def note_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def note_file_word_report(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent words of the note files, read back as lines."""
-    return words.top_words(read_text_files(spark, export_note_files(spark, tables_dir)), k)
+    return words.top_words(read_plain_lines(spark, export_note_files(spark, tables_dir)), k)

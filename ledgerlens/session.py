@@ -7,6 +7,7 @@ setting a fresh local folder is used; on a cluster the setting is required.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -76,7 +77,7 @@ def shared_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
+    if re.fullmatch(r"local(\[[^]]*\])?", sc.master):  # not local-cluster, which has separate workers
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlens-"))
         return sc.getCheckpointDir()
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.session import new_work_dir
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet, replacing earlier output; optionally partitioned by columns."""
@@ -117,12 +119,22 @@ def read_text_files(spark: SparkSession, path: str, by_source: bool = True) -> D
     before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_file", "_block", "_first",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # Written and read back, the offsets have a known size, so that Spark sends them to the lines rather than
+    # shuffling the text.
+    table = new_work_dir(spark, "line-offsets")
+    offsets.write.parquet(table)
+    offsets = spark.read.schema(offsets.schema).parquet(table)
     return (lines.join(offsets, ["_file", "_block"])
                  .select("source",
                          (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).alias("line_no"),
                          "text"))
 
 
+def read_plain_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files as one row per line, ``text`` only: one scan, for uses without line numbers."""
+    return spark.read.option("lineSep", "\n").schema("value string").text(path).select(F.col("value").alias("text"))
+
+
 def read_lines_or(spark: SparkSession, path: str, fallback: list[str] | None = None) -> DataFrame:
     """Lines of the text files at ``path`` (``source, line_no, text``).
 
@@ -132,8 +144,8 @@ def read_lines_or(spark: SparkSession, path: str, fallback: list[str] | None = N
     """
     try:
         return read_text_files(spark, path, by_source=False)
-    except AnalysisException:
-        if fallback is None:
+    except AnalysisException as error:
+        if fallback is None or error.getCondition() != "PATH_NOT_FOUND":
             raise
         rows = [("<fallback>", i + 1, line) for i, line in enumerate(fallback)]
         return spark.createDataFrame(rows, "source string, line_no bigint, text string")

@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlens.functions.dates import sale_day, utc_hour
+from ledgerlens.functions.dates import sale_day, utc_day, utc_hour
 from ledgerlens.functions.labels import SEGMENT_HIGH, SEGMENT_MEDIUM, value_segment
 from ledgerlens.functions.money import amount_cents, mean_money, to_money
 from ledgerlens.functions.words import explode_words
 from ledgerlens.streaming.batches import last_batch, latest_per_key, record_updates, update_table
 from ledgerlens.streaming.sources import lines_stream, sales_stream
 
+DAY_MICROS = 86_400_000_000
+
 
 def _start_updates(aggregated: DataFrame, finish, out: str, checkpoint: str, available_now: bool,
                    keys: list[str]) -> StreamingQuery:
@@ -113,12 +115,12 @@ def start_final_daily_revenue(spark: SparkSession, landing: str, out: str, check
     """
     sales = sales_stream(spark, landing, files_per_batch)
     day = sale_day("date")
-    timed = (sales.where(day.isNotNull()).withColumn("_day_start", F.to_timestamp(day))
+    timed = (sales.where(day.isNotNull()).withColumn("_day_start", F.timestamp_micros(F.unix_date(day).cast("bigint") * DAY_MICROS))
              .withColumn("_amount", amount_cents())
              .withWatermark("_day_start", allowed_lateness))
     daily = (timed.groupBy(F.window("_day_start", "1 day").alias("_w"))
              .agg(F.coalesce(F.sum("_amount"), F.lit(0)).alias("_cents"), F.count(F.lit(1)).alias("transactions"))
-             .select(F.to_date(F.col("_w.start")).alias("day"), to_money("_cents").alias("revenue"), "transactions"))
+             .select(utc_day("_w.start").alias("day"), to_money("_cents").alias("revenue"), "transactions"))
     writer = (daily.writeStream.outputMode("append").format("parquet").option("path", out)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

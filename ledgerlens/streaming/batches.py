@@ -62,7 +62,7 @@ def record_updates(table: SnapshotTable, updates: DataFrame, batch_id: int, chec
         return
     marker = batch_marker(checkpoint, batch_id)
     table.append(updates.withColumn("batch_id", F.lit(batch_id).cast("bigint")), marker=marker)
-    if table.pending_deltas() >= compact_every:
+    if table.worth_compacting(compact_every):
         table.compact(marker=marker)
 
 
@@ -74,8 +74,9 @@ def latest_per_key(spark: SparkSession, folder: str, keys: list[str]) -> DataFra
     return current.drop("batch_id")
 
 
-def run_available(query: StreamingQuery) -> None:
-    """Block until a query started with an available-now trigger has processed its input."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def run_available(queries: StreamingQuery | list[StreamingQuery]) -> None:
+    """Block until queries started with an available-now trigger have processed their input."""
+    for query in queries if isinstance(queries, list) else [queries]:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()

@@ -6,45 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators import sales_tables as st
-from ledgerlens.plans.stored_table import SnapshotTable
-from ledgerlens.streaming.batches import batch_marker, last_batch
+from ledgerlens.sources import schemas
 from ledgerlens.streaming.sources import sales_stream
 
 
 def start_ingest(spark: SparkSession, landing: str, valid_path: str, quarantine_path: str, checkpoint: str,
-                 files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Validate each micro-batch of arriving sales and write both outputs.
-
-    Valid rows (date as a date) and quarantined rows (with ``reason``) are
-    appended to two append-only tables, each batch as one delta recorded with
-    the checkpoint and batch id. A batch replayed after a restart is skipped
-    for each output that already recorded it, so each row lands exactly once;
-    outputs recorded under another checkpoint are refused.
-    """
-    valid, quarantine = SnapshotTable(spark, valid_path), SnapshotTable(spark, quarantine_path)
-    for table in (valid, quarantine):
-        last_batch(table, checkpoint)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for table, rows in ((valid, st.valid_sales(batch)), (quarantine, st.quarantined_sales(batch))):
-                if batch_id > last_batch(table, checkpoint):
-                    table.append(rows, marker=batch_marker(checkpoint, batch_id))
-        finally:
-            batch.unpersist()
+                 files_per_batch: int | None = None, available_now: bool = True) -> list[StreamingQuery]:
+    """Validate arriving sales and append them to two Parquet folders.
 
-    writer = (sales_stream(spark, landing, files_per_batch).writeStream
-              .foreachBatch(each_batch).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    Valid rows (date as a date) and quarantined rows (with ``reason``) are written by
+    one stream each, with its own folder under ``checkpoint``. Spark's file sink keeps
+    a log of the files it has finished, so after a restart every row is there once.
+    """
+    queries = []
+    for name, rows, path in (("valid", st.valid_sales, valid_path), ("quarantine", st.quarantined_sales, quarantine_path)):
+        writer = (rows(sales_stream(spark, landing, files_per_batch)).writeStream.format("parquet").outputMode("append")
+                  .option("path", path).option("checkpointLocation", f"{checkpoint}/{name}"))
+        queries.append((writer.trigger(availableNow=True) if available_now else
+                        writer.trigger(processingTime="1 minute")).start())
+    return queries
 
 
 def read_valid(spark: SparkSession, valid_path: str) -> DataFrame:
     """All valid rows ingested so far."""
-    return SnapshotTable(spark, valid_path).read()
+    return spark.read.schema(st.valid_sales(_no_sales(spark)).schema).parquet(valid_path)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     """All quarantined rows ingested so far, with ``reason``."""
-    return SnapshotTable(spark, quarantine_path).read()
+    return spark.read.schema(st.quarantined_sales(_no_sales(spark)).schema).parquet(quarantine_path)
+
+
+def _no_sales(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], schemas.TRANSACTIONS)

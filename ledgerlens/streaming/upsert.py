@@ -38,7 +38,7 @@ def start_change_merge(spark: SparkSession, changes_landing: str, table_root: st
             return
         marker = batch_marker(checkpoint, batch_id)
         table.append(st.merge_versions(st.as_versioned_changes(batch)), marker=marker)
-        if table.pending_deltas() >= compact_every:
+        if table.worth_compacting(compact_every):
             table.compact(marker=marker)
 
     writer = (changes_stream(spark, changes_landing, files_per_batch).writeStream

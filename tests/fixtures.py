@@ -20,11 +20,11 @@ EDGE_SALES = [
 
 # Unit costs of the catalogue products.
 CATALOGUE = [
-    ("Laptop", "Electronics", 800),
-    ("Phone", "Electronics", 400),
-    ("Tablet", "Electronics", 300),
-    ("Watch", "Accessories", 150),
-    ("Headphones", "Accessories", 50),
+    ("Laptop", "Electronics", 730),
+    ("Phone", "Electronics", 365),
+    ("Tablet", "Electronics", 1210),
+    ("Watch", "Accessories", 64),
+    ("Headphones", "Accessories", 41),
 ]
 
 

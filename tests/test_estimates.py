@@ -135,3 +135,17 @@ def test_sample_draws_copies_independently(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert estimates_by_split[0] == estimates_by_split[1]
     assert abs(estimates_by_split[0].est_transactions - 30000) <= 0.05 * 30000
+
+
+def test_order_statistics_with_heavy_ties(spark):
+    values = [1.0] * 700 + [2.0] * 5000 + [3.0] + [4.0] * 5000 + [9.0]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    positions = [1, 700, 701, 5700, 5701, 5702, len(values) - 1, len(values), len(values) + 1]
+    assert estimates.order_statistics(df, "v", positions, 100) == [
+        values[p - 1] if p <= len(values) else None for p in positions]
+
+
+def test_unique_customers_count_an_empty_id(spark):
+    from tests import fixtures
+    rows = [(k, c, "P", "Audio", 1.0, 1, "2023-01-01", fixtures.ARRIVED) for k, c in enumerate(["", "C1", "C1", None])]
+    assert estimates.unique_customers_by_month(fixtures.sales(spark, rows)).first().customers_estimate == 2

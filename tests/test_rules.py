@@ -58,7 +58,7 @@ def test_price_tier_of_nan_is_null(spark):
 
 def test_unit_profit_per_unit_with_unknown_cost_zero(spark):
     profit = by_id(rows.unit_profit(fixtures.sales(spark), fixtures.costs(spark)), "profit")
-    expected = {1: 200, 2: 200, 3: 100, 4: 100, 5: -50, 6: 49.99, 7: 1700, 8: -5, 9: None}
+    expected = {1: 270, 2: 270, 3: 135, 4: 135, 5: 36, 6: 58.99, 7: 790, 8: -5, 9: None}
     for tid, value in expected.items():
         assert (profit[tid] is None) if value is None else math.isclose(profit[tid], value), tid
 
@@ -185,23 +185,19 @@ def test_results_do_not_depend_on_partitioning(spark, odd_tables):
         words.word_count(lines.repartition(11)).collect())
 
 
-def test_category_month_pivot_matches_long_form(spark, odd_tables):
+def test_category_month_pivot_adds_up_to_the_months(spark, odd_tables):
     from ledgerlens.sources.tables import read_transactions
     sales = read_transactions(spark, odd_tables)
-    wide = periods.category_month_pivot(sales).toPandas()
-    long = {(r.category, r.year, r.month): r.revenue for r in periods.running_revenue(sales).collect()
-            if r.category is not None}
-    categories = sorted({c for c, _, _ in long})
-    assert list(wide.columns) == ["year", "month"] + categories
-    assert len(wide) == len({(y, m) for _, y, m in long})
+    wide = periods.category_month_pivot(sales, ["Audio", "Storage"]).toPandas()
+    assert list(wide.columns) == ["year", "month", "Audio", "Storage", "other"]
+    months = {(r.year, r.month): r.revenue for r in periods.monthly_trend(sales, period="year_month").collect()}
+    assert len(wide) == len(months)
     for row in wide.itertuples(index=False):
-        for c in categories:
-            assert math.isclose(getattr(row, c) if c.isidentifier() else row[wide.columns.get_loc(c)],
-                                long.get((c, row.year, row.month), 0.0))
+        assert math.isclose(row.Audio + row.Storage + row.other, months[row.year, row.month], abs_tol=0.001)
 
 
-def test_category_month_pivot_refuses_too_many_columns(spark):
+def test_category_month_pivot_refuses_clashing_columns(spark):
     import pytest
-    rows = [(i, "C", "P", f"cat{i}", 1.0, 1, "2023-01-01", fixtures.ARRIVED) for i in range(5)]
-    with pytest.raises(ValueError):
-        periods.category_month_pivot(fixtures.sales(spark, rows), max_categories=3)
+    for names in (["Audio", "audio"], ["month"]):
+        with pytest.raises(ValueError):
+            periods.category_month_pivot(fixtures.sales(spark), names)

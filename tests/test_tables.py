@@ -1,6 +1,7 @@
 """Sinks, ingest, de-duplication, change merges and incremental loads."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -129,15 +130,36 @@ def test_change_merge_in_steps_equals_one_merge(spark, scratch, odd_tables):
     assert_same(stepped.toPandas(), st.apply_changes(sales, changes).toPandas())
 
 
-def test_incremental_load_survives_stops(spark, scratch, odd_tables):
+def test_incremental_load_goes_on_where_it_stopped(spark, scratch, odd_tables):
     sales = read_transactions(spark, odd_tables)
     root = scratch + "/load"
-    table_jobs.load_in_arrival_batches(spark, sales, root, batch_days=200, max_batches=2)
-    table_jobs.load_in_arrival_batches(spark, sales, root, batch_days=200, max_batches=1)
-    done = table_jobs.load_in_arrival_batches(spark, sales, root, batch_days=200)
-    assert_same(done.toPandas(), st.latest_per_transaction(sales).toPandas())
-    again = table_jobs.load_in_arrival_batches(spark, sales, root, batch_days=200)
-    assert again.count() == done.count()
+    middle = sales.agg(F.percentile_approx("ingested_at", 0.5)).first()[0]
+    at_once = sales.where(F.col("ingested_at") == F.lit(middle))
+    early = sales.where(F.col("ingested_at") < F.lit(middle)).unionByName(at_once.limit(1))
+    table_jobs.load_in_arrival_batches(spark, early, root, batch_days=200)
+    late_twin = at_once.limit(1).withColumn("transaction_id", F.lit(-5).cast("bigint"))
+    whole = sales.unionByName(late_twin)
+    done = table_jobs.load_in_arrival_batches(spark, whole, root, batch_days=200)
+    assert_same(done.toPandas(), st.latest_per_transaction(whole).toPandas())
+    assert table_jobs.load_in_arrival_batches(spark, whole, root, batch_days=200).count() == done.count()
+
+
+def test_small_batches_leave_the_snapshot_alone(spark, scratch):
+    from ledgerlens.plans.stored_table import SnapshotTable
+    table = SnapshotTable(spark, scratch + "/t")
+    assert table.read() is None and not os.path.exists(scratch + "/t")
+    table.commit(spark.range(100), "start")
+    for k in range(5):
+        table.append(spark.range(1), str(k))
+        assert not table.worth_compacting(2)
+    table.append(spark.range(30), "large")
+    assert table.worth_compacting(2)
+
+
+def test_partitioned_write_without_valid_rows(spark, scratch):
+    sales = fixtures.sales(spark).where("false")
+    table_jobs.write_by_period(sales, scratch + "/none")
+    assert spark.read.schema(table_jobs.by_period(sales).schema).parquet(scratch + "/none").count() == 0
 
 
 def test_dashboard_writes_four_reports_with_revenue_laws(spark, scratch, small_tables):

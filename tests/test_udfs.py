@@ -31,9 +31,3 @@ def test_function_error_fails_job(spark):
     df = python_columns.with_python_column(fixtures.sales(spark), broken, T.StringType(), ["price"])
     with pytest.raises(Exception):
         df.collect()
-
-
-def test_oversized_lookup_refused(spark):
-    costs = fixtures.costs(spark)
-    with pytest.raises(ValueError):
-        python_columns.bounded_lookup(costs, "product", "cost", max_entries=3)
