@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 KNOWN_FORMS = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
-    "hex": (r"[0-9a-f]+", 0, 24),
+    "hex": (r"[0-9a-f]{24,}", 0, 24),  # whole runs; shorter ones are too many to list
 }
 #: Cheap tests that every text with a known form passes; random-looking strings hold a digit.
 _SIGNS = {"assign": r"(?i)password|passwd|secret|token|api_?key", "access": "AKIA", "hex": "[0-9a-f]{24}"}
