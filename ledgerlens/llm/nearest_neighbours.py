@@ -53,12 +53,15 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, id_col: str = "vec_i
     small = stored(nodes.select("id", "vector").mapInArrow(_round_vectors, "id long, small binary"), "rounded")
     graph = descend(small, first_links(small))
     members = _first_members(rows, nodes, k + 1)
-    queries = rows.where(F.expr(is_query)).select(F.col("id").alias("query_id"), F.col("vector").alias("query"))
-    at = stored(queries.join(nodes.select(F.col("id").alias("node"), F.col("vector").alias("query")), "query")
-                .select("query_id", "query", "node"), "queries")
-    found = search(at, graph, nodes)
-    copies = found.join(members, "node").where("id != query_id")
-    best = _best(copies.select("query_id", "id", "score"), "query_id", ("score", "id"), k)
+    queries = rows.where(F.expr(is_query)).select(F.col("id").alias("query_id"), "vector")
+    asked = stored(queries.join(nodes.select(F.col("id").alias("node"), "vector"), "vector").select("query_id", "node"),
+                   "queries")
+    starts = stored(nodes.join(asked.select(F.col("node").alias("id")).distinct(), "id")
+                    .select(F.col("id").alias("query_id"), F.col("vector").alias("query"), F.col("id").alias("node")), "starts")
+    near = search(starts, graph, nodes).join(members, "node").select(F.col("query_id").alias("node"), "id", "score")
+    # Equal queries share one search. One row more than wanted, as each query then leaves itself out.
+    near = _best(near, "node", ("score", "id"), k + 1).drop("rank")
+    best = _best(asked.join(near, "node").where("id != query_id"), "query_id", ("score", "id"), k)
     return best.select("query_id", "rank", "id", "score")
 
 
