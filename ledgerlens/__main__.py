@@ -17,7 +17,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ledgerlens.plans import analytics_jobs, dashboard, outputs, sales_reports, table_jobs, text_reports
+from ledgerlens.plans import analytics_jobs, clean_jobs, dashboard, outputs, sales_reports, table_jobs, text_reports
 from ledgerlens.sources.files import write_csv, write_json, write_parquet
 from ledgerlens.streaming import aggregates, ingest, upsert
 
@@ -34,7 +34,7 @@ STREAM_JOBS = {
     "daily_revenue": aggregates.start_final_daily_revenue,
 }
 
-JOB_MODULES = (sales_reports, text_reports, outputs, table_jobs, analytics_jobs, dashboard)
+JOB_MODULES = (sales_reports, text_reports, outputs, table_jobs, clean_jobs, analytics_jobs, dashboard)
 
 
 def table_jobs_by_name() -> dict:

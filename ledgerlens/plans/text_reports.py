@@ -25,6 +25,11 @@ def most_frequent_words_per_source(spark: SparkSession, tables_dir: str) -> Data
     return words.top_words_by_source(read_text_lines(spark, tables_dir))
 
 
+def source_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source, the words that tell it from the others, with their counts and scores."""
+    return words.characteristic_words(read_text_lines(spark, tables_dir))
+
+
 def export_note_files(spark: SparkSession, tables_dir: str) -> str:
     """Write the note lines as one text file per source into a new folder and return it."""
     folder = new_work_dir(spark, "notes")
