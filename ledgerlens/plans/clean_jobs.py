@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import to_money
-from ledgerlens.operators import clean_sales as cs, sales_tables as st
+from ledgerlens.operators import clean_sales as cs, recommendations, repurchase, sales_tables as st
 from ledgerlens.plans import dashboard
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources.files import write_parquet
@@ -53,6 +53,26 @@ def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cs.cohort_retention(cleaned_sales(spark, tables_dir))
 
 
+def likely_repurchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer, the probability of buying again in the coming quarter."""
+    return repurchase.repurchase_scores(cleaned_sales(spark, tables_dir))
+
+
+def recommended_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products to recommend to each customer.
+
+    The customers' product sets and the similar products are written first, so that Spark
+    knows the size of both when it joins them.
+    """
+    sets, pairs = new_work_dir(spark, "customer-products"), new_work_dir(spark, "similar-products")
+    bought = recommendations.customer_products(cleaned_sales(spark, tables_dir))
+    write_parquet(bought, sets)
+    bought = spark.read.schema(bought.schema).parquet(sets)
+    similar = recommendations.similar_products(bought)
+    write_parquet(similar, pairs)
+    return recommendations.recommend(bought, spark.read.schema(similar.schema).parquet(pairs))
+
+
 def restate_months(spark: SparkSession, table_path: str, figures: DataFrame) -> DataFrame:
     """Bring the stored monthly figures at ``table_path`` up to date and return both sides compared.
 
