@@ -1,8 +1,9 @@
 """Products to recommend: those whose buyers resemble the buyers of what a customer already has.
 
 Each customer becomes one row with the set of their products, which has at most one
-entry per catalogue product however many sales there were. Everything per customer
-then happens where that row is, without another shuffle of the customers as long as the
+entry per catalogue product however many sales there were. These rows are few and small
+but grow by the size of the catalogue when they are compared, so they are first dealt
+over all tasks. Everything per customer then happens where that row is, as long as the
 table of similar products is small enough for Spark to broadcast.
 """
 
@@ -21,13 +22,18 @@ def customer_products(clean: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_set("product")).alias("products")))
 
 
+def _dealt(bought: DataFrame) -> DataFrame:
+    """The customers spread over a fixed number of tasks, which Spark doesn't merge for being small."""
+    return bought.repartition(int(bought.sparkSession.conf.get("spark.sql.shuffle.partitions")), "customer_id")
+
+
 def similar_products(bought: DataFrame) -> DataFrame:
     """``(product, other, units)``: similarity in billionths of products that share a buyer.
 
     It is the number of shared buyers over the geometric mean of both numbers of buyers.
     Each product is also paired with itself.
     """
-    firsts = bought.select(F.posexplode("products").alias("at", "a"), "products")
+    firsts = _dealt(bought).select(F.posexplode("products").alias("at", "a"), "products")
     pairs = firsts.select("a", F.explode(F.slice("products", F.col("at") + 1, F.size("products"))).alias("b"))
     shared = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("both"))
     buyers = shared.where("a = b")
@@ -44,7 +50,7 @@ def recommend(bought: DataFrame, similar: DataFrame, k: int = 5) -> DataFrame:
     Products that the customer has are left out: each of them meets its pair with itself.
     Ties go to the first product by code point.
     """
-    scores = (bought.select("customer_id", F.explode("products").alias("product")).join(similar, "product")
+    scores = (_dealt(bought).select("customer_id", F.explode("products").alias("product")).join(similar, "product")
               .groupBy("customer_id", "other")
               .agg(F.sum("units").alias("units"), F.max(F.col("product") == F.col("other")).alias("has"))
               .where("NOT has AND units > 0"))
