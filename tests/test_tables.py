@@ -12,7 +12,7 @@ from ledgerlens.sources import schemas
 from ledgerlens.sources.files import read_csv, read_json, write_csv, write_json, write_parquet
 from ledgerlens.sources.tables import SchemaMismatch, read_declared, read_transactions, table_path
 from tests import fixtures
-from tests.support import assert_same
+from tests.support import assert_same, plan_text
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -186,6 +186,22 @@ def test_update_table_compacts_and_skips_replayed_batches(spark, scratch):
     assert snapshot is not None and len(deltas) < 2
 
 
+def test_dashboard_reads_kept_sales_and_lets_them_go(spark, scratch, small_tables, monkeypatch):
+    plans, write_reports = [], dashboard.write_reports
+
+    def watched(reports, out_dir):
+        plans.extend(plan_text(report) for report in reports.values())
+        return write_reports(reports, out_dir)
+
+    monkeypatch.setattr(dashboard, "write_reports", watched)
+    sales, before = table_path(small_tables, "transactions"), spark.sparkContext._jsc.getPersistentRDDs().size()
+    kept, plain = (dashboard.run(spark, sales, f"{scratch}/{name}", cache_input=cached).collect()
+                   for name, cached in (("kept", True), ("plain", False)))
+    assert kept == plain
+    assert ["InMemoryTableScan" in plan for plan in plans] == [True] * 4 + [False] * 4
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
+
+
 def test_dashboard_files_are_in_reading_order(spark, scratch, small_tables):
     import csv
     import glob
