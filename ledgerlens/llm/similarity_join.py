@@ -87,14 +87,24 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def repeats_for(target_recall: float, threshold: float) -> int:
     """Repeats after which a pair at the threshold has met in some bucket with the target recall.
 
-    A pair of similarity s shares each sampled coordinate with probability s and
-    1/threshold coordinates are sampled on average, so at the threshold one shared
-    branch goes on from every split on average.
+    The sketches of such a pair agree on a binomial number of coordinates, the same
+    ones in every repeat. Each split samples a coordinate with probability
+    1 / (threshold * COORDINATES), and a shared branch goes on from each sampled one
+    that agrees. The pair may part at every split, and large buckets are split
+    ``MOST_SPLITS`` times.
     """
-    lost = 0.0
-    for _ in range(FIRST_SPLITS):
-        lost = math.exp(lost - 1)
-    return max(1, math.ceil(math.log(1 - target_recall) / math.log(lost)))
+    agreeing = np.arange(COORDINATES + 1)
+    chance = np.array([math.comb(COORDINATES, k) * threshold**k * (1 - threshold)**(COORDINATES - k)
+                       for k in agreeing.tolist()])
+    if chance[0] >= 1 - target_recall:
+        raise ValueError(f"{COORDINATES} coordinates can't reach a recall of {target_recall} at similarity {threshold}")
+    share, lost = 1 / (threshold * COORDINATES), np.zeros(COORDINATES + 1)
+    for _ in range(MOST_SPLITS):
+        lost = (1 - share + share * lost)**agreeing
+    repeats = 1
+    while chance @ lost**repeats > 1 - target_recall:
+        repeats += 1
+    return repeats
 
 
 def ngram_sets(words, rows: int, size: int) -> Iterator[tuple[int, np.ndarray]]:

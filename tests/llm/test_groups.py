@@ -54,6 +54,21 @@ def test_similarity_classes_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(classes)) and kept.columns == docs.columns
 
 
+def test_pairs_at_the_threshold_meet_even_after_all_splits():
+    draw, pairs = np.random.default_rng(4), 3000
+    one, noise = draw.integers(0, 1 << 16, (2, pairs, similarity_join.COORDINATES), np.uint16)
+    sketches = np.concatenate([one, np.where(draw.random(one.shape) < 0.8, one, noise)])
+    met = np.zeros(pairs, bool)
+    for root in similarity_join.mixed(np.arange(1, similarity_join.repeats_for(0.99, 0.8) + 1, dtype=np.uint64)):
+        paths, at = np.full(2 * pairs, root), np.arange(2 * pairs)
+        for _ in range(similarity_join.MOST_SPLITS):
+            rows, paths = similarity_join.split_paths(paths, sketches[at], 0.8)
+            at = at[rows]
+        first, second = (set(zip((at[side] % pairs).tolist(), paths[side].tolist())) for side in (at < pairs, at >= pairs))
+        met[[pair for pair, _ in first & second]] = True
+    assert met.mean() >= 0.98
+
+
 def test_blocks_of_a_large_group_count_every_link(spark, monkeypatch):
     monkeypatch.setattr(similarity_join, "BLOCK_NGRAMS", 500)
     base = [f"w{k}" for k in range(100)]
