@@ -28,13 +28,18 @@ _SIGNS = {"assign": r"(?i)password|passwd|secret|token|api_?key", "access": "AKI
 _DIGIT = "[0-9]"
 
 #: Character classes: pattern of candidates, the class's characters, window, and least entropy in bits of a window.
-#: Random windows of 20 reach about 3.2 bits in the first class and 4.1 in the second.
+#: Random windows of 20 reach about 3.2 bits in the first class, 4.1 in the second and 3.8 in the others, which hold
+#: keys in one case such as base32. Nearly all random windows reach the least entropy.
 CLASSES = {
     "entropy_hex": (r"(?<![0-9A-Za-z])(?=[a-fA-F]*[0-9])(?=[0-9]*[a-fA-F])[0-9a-fA-F]{20,}(?![0-9A-Za-z])",
                     "0123456789abcdef", 20, 2.9),
     "entropy_base64": (r"(?<![0-9A-Za-z+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9a-z+/_-]*[A-Z])(?=[0-9A-Z+/_-]*[a-z])"
                        r"[0-9A-Za-z+/_-]{20,}",
                        "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 20, 3.7),
+    "entropy_lower": (r"(?<![0-9A-Za-z])(?=[a-z]*[0-9])(?=[0-9a-f]*[g-z])[0-9a-z]{20,}(?![0-9A-Za-z])",
+                      "abcdefghijklmnopqrstuvwxyz0123456789", 20, 3.4),
+    "entropy_upper": (r"(?<![0-9A-Za-z])(?=[A-Z]*[0-9])(?=[0-9A-F]*[G-Z])[0-9A-Z]{20,}(?![0-9A-Za-z])",
+                      "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 20, 3.3),
 }
 
 #: Published values that look like secrets and are none: digests of the empty text by MD5, SHA-1 and SHA-256.
