@@ -59,7 +59,8 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     canonical = F.regexp_extract(html, r"""(?is)<link\b(?=[^>]*\brel=["']?canonical\b)[^>]*\bhref=["']?([^"'\s>]+)""", 1)
     redirect = F.regexp_extract(
         html, r"""(?is)<meta\b(?=[^>]*\bhttp-equiv=["']?refresh\b)[^>]*\bcontent=["']?[^"'>]*?url=([^"'\s>]+)""", 1)
-    targets = F.array(url, F.when(html.contains("canonical"), canonical), F.when(html.contains("efresh"), redirect))
+    low = F.lower(html)
+    targets = F.array(url, F.when(low.contains("canonical"), canonical), F.when(low.contains("refresh"), redirect))
     site = F.regexp_extract(url, r"^[^/]*://[^/?#]*", 0)
     links = (pages.where(url.isNotNull()).select(url.alias("a"), site.alias("site"), F.explode(targets).alias("target"))
              .where("target IS NOT NULL AND target != ''"))

@@ -99,6 +99,14 @@ def test_decisions_reach_aliases(spark):
     assert url_filters.judge_pages(pages.limit(0), RULES).count() == 0
 
 
+def test_links_of_pages_in_upper_case(spark):
+    pages = spark.createDataFrame([
+        ("https://a.example/", '<LINK REL="CANONICAL" HREF="https://bad.example/x">'),
+        ("https://b.example/", '<META HTTP-EQUIV="REFRESH" CONTENT="0; URL=https://bad.example/y">')], "url string, html string")
+    found = {(r.a, r.b) for r in url_filters.page_links(pages).collect() if "bad" in r.b}
+    assert found == {("https://a.example/", "https://bad.example/x"), ("https://b.example/", "https://bad.example/y")}
+
+
 def test_neighbours_reach_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(1500, 16))
