@@ -29,10 +29,8 @@ MOST_CENTRES = 2048
 GROUP_ROWS, GROUPINGS = 6000, 5
 #: Members of one side of a node's neighbourhood that meet in one task row.
 SIDE_ROWS = 64
-#: The descent ends when a round changes less than this share of the graph's links, or after so many rounds.
-SETTLED, MOST_DESCENTS = 0.1, 2
-#: Steps of a search at most.
-MOST_STEPS = 4
+#: The descent ends when a round changes at most this share of the graph's links.
+SETTLED = 0.01
 
 _FOUND = "id long, other long, near int"
 
@@ -167,8 +165,8 @@ def _best(found: DataFrame, group: str, order: tuple[str, str], count: int) -> D
 
 def descend(small: DataFrame, graph: DataFrame) -> DataFrame:
     """Improve the graph until it settles: compare all that each node is linked to with one another."""
-    size = graph.count()
-    for _ in range(MOST_DESCENTS):
+    changed = size = graph.count()
+    while changed > SETTLED * size:
         worst = graph.groupBy("id").agg(F.min("near").alias("worst"), F.count("*").alias("n"))
         worst = worst.select("id", F.when(F.col("n") >= LINKS, F.col("worst")).otherwise(-2**31).alias("worst"))
         ends = small.join(worst, "id", "left").select(F.col("id").alias("member"), "small",
@@ -187,8 +185,6 @@ def descend(small: DataFrame, graph: DataFrame) -> DataFrame:
         merged = stored(_best(graph.union(better).distinct(), "id", ("near", "other"), LINKS).drop("rank"), "graph")
         changed = merged.join(graph, ["id", "other"], "left_anti").count()
         graph = merged
-        if changed <= SETTLED * size:
-            break
     return graph
 
 
@@ -221,14 +217,12 @@ def search(queries: DataFrame, graph: DataFrame, nodes: DataFrame) -> DataFrame:
     links = stored(graph.select("id", "other").union(graph.select("other", "id")).distinct(), "links")
     beam = stored(_scored(queries.select("query_id", "node"), queries, nodes), "beam")
     fresh = beam
-    for _ in range(MOST_STEPS):
+    while not fresh.isEmpty():
         seen = fresh.join(links, fresh["node"] == links["id"]).select("query_id", F.col("other").alias("node")).distinct()
         scored = _scored(seen.join(beam, ["query_id", "node"], "left_anti"), queries, nodes)
         merged = stored(_best(beam.union(scored), "query_id", ("score", "node"), BEAM).drop("rank"), "beam")
         fresh = stored(merged.join(beam, ["query_id", "node"], "left_anti"), "fresh")
         beam = merged
-        if fresh.isEmpty():
-            break
     return beam
 
 

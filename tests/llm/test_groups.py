@@ -124,6 +124,19 @@ def test_neighbours_reach_brute_force(spark):
     assert found["query_id"].nunique() == 30 and hits >= 0.9 * 600
 
 
+def test_graph_and_search_go_on_until_they_settle(spark):
+    angles = np.arange(200) * 2 * np.pi / 200
+    circle = np.rint(127 * np.stack([np.cos(angles), np.sin(angles)], axis=1)).astype(np.int8)
+    small = spark.createDataFrame([(k, bytearray(v.tobytes())) for k, v in enumerate(circle)], "id long, small binary")
+    chain = spark.createDataFrame([(k, k + 1, 0) for k in range(199)], "id long, other long, near int")
+    links = nearest_neighbours.descend(small, chain).groupBy("id").count().collect()
+    assert [r["count"] for r in links] == [nearest_neighbours.LINKS] * 200
+    nodes = spark.createDataFrame([(k, [float(k)]) for k in range(9)], "id long, vector array<double>")
+    start = spark.createDataFrame([(0, [1.0], 0)], "query_id long, query array<double>, node long")
+    found = nearest_neighbours.search(start, chain.where("other < 9"), nodes).collect()
+    assert {r.node for r in found} == set(range(9))
+
+
 def test_few_or_no_vectors(spark):
     frame = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [0.5, 0.5])], "vec_id long, embedding array<double>")
     assert [(r.id, r.score) for r in nearest_neighbours.nearest(frame, "id = 0").collect()] == [(1, 0.5), (2, 0.5)]
