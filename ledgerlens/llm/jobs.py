@@ -13,8 +13,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ledgerlens.llm import (chat_formatting, decontamination, language_id, licenses, nearest_neighbours, quality,
-                            secrets, sentencepieces, similarity_join, url_filters)
+from ledgerlens.llm import (chat_formatting, decontamination, hard_negatives, language_id, licenses,
+                            nearest_neighbours, phrases, quality, secrets, sentencepieces, similarity_join, toxicity,
+                            url_filters)
 from ledgerlens.llm.storage import share_code
 
 
@@ -51,6 +52,20 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
                          (F.col("score") >= quality.ACCEPT_SCORE).cast("int").alias("predicted"))
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labelled ones outside the held-out fold."""
+    docs = _table(spark, tables_dir, "documents")
+    labels = _table(spark, tables_dir, "labels").where(fold(F.col("doc_id"), 5) != 0)
+    scored = toxicity.score(docs, toxicity.fit(docs, labels))
+    return scored.select(F.col("id").alias("doc_id"), (fold(F.col("id"), 5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def language_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(_table(spark, tables_dir, "documents"))
+
+
 def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near-copies of every document, with its links to other texts and its exact copies."""
     classes = similarity_join.similarity_classes(_table(spark, tables_dir, "documents"))
@@ -115,6 +130,12 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumnRenamed("id", "vec_id")
 
 
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth embedding and each of its five nearest of the same label."""
+    share_code(embeddings.sparkSession)
+    return hard_negatives.mine(embeddings, "id % 100 = 0")
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations and read them back: what each training text holds, as counts and digests.
 

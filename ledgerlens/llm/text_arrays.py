@@ -119,11 +119,15 @@ def find_words(run: TextRun, lowered: np.ndarray | None = None) -> Words:
     finishes[:-1] &= ~mask[1:]
     begins[first], finishes[last] = mask[first], mask[last]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
-    up, down = _power_tables(len(low) + 1)
-    sums = np.zeros(len(low) + 1, np.uint64)
-    np.cumsum((low.astype(np.uint64) + np.uint64(1)) * up[:len(low)], out=sums[1:])
-    hashes = mixed((sums[ends] - sums[starts]) * down[starts])
-    return Words(starts, ends, np.searchsorted(run.bounds, starts, "right") - 1, hashes)
+    return Words(starts, ends, np.searchsorted(run.bounds, starts, "right") - 1, span_hashes(low, starts, ends))
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash the bytes between each start and end; equal bytes give equal hashes wherever they lie."""
+    up, down = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
 def word_windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
