@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 
 from ledgerlens.plans import analytics_jobs, clean_jobs, dashboard, outputs, sales_reports, table_jobs, text_reports
 from ledgerlens.sources.files import write_csv, write_json, write_parquet
-from ledgerlens.streaming import aggregates, ingest, upsert
+from ledgerlens.streaming import aggregates, alerts, ingest, upsert
 
 # Streaming jobs: each takes (spark, landing, out, checkpoint, available_now=...).
 STREAM_JOBS = {
@@ -32,6 +32,7 @@ STREAM_JOBS = {
     "customer_segments": aggregates.start_customer_segments,
     "quality_counts": aggregates.start_quality_counts,
     "daily_revenue": aggregates.start_final_daily_revenue,
+    "spend_alerts": alerts.start_spend_alerts,
 }
 
 JOB_MODULES = (sales_reports, text_reports, outputs, table_jobs, clean_jobs, analytics_jobs, dashboard)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import to_money
-from ledgerlens.operators import clean_sales as cs, recommendations, repurchase, sales_tables as st
+from ledgerlens.operators import (clean_sales as cs, purchase_timing, recommendations, repurchase, revenue_views,
+                                  sales_tables as st)
 from ledgerlens.plans import dashboard
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources.files import write_parquet
@@ -53,6 +54,31 @@ def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cs.cohort_retention(cleaned_sales(spark, tables_dir))
 
 
+def subtotalled_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales, customers and revenue by year, category and product with all subtotals."""
+    return revenue_views.sales_cube(cleaned_sales(spark, tables_dir))
+
+
+def explained_revenue_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's change in monthly revenue, split into effects of volume and price."""
+    return revenue_views.revenue_change_drivers(cleaned_sales(spark, tables_dir))
+
+
+def past_revenue_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue as it was known at every past month end."""
+    return revenue_views.revenue_as_of(sales_history(spark, tables_dir))
+
+
+def visits_of_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's purchases grouped into visits."""
+    return purchase_timing.customer_visits(cleaned_sales(spark, tables_dir))
+
+
+def waits_for_next_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long customers take to buy again."""
+    return purchase_timing.time_to_next_purchase(cleaned_sales(spark, tables_dir))
+
+
 def likely_repurchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer, the probability of buying again in the coming quarter."""
     return repurchase.repurchase_scores(cleaned_sales(spark, tables_dir))

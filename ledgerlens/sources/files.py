@@ -107,14 +107,18 @@ def read_text_files(spark: SparkSession, path: str, by_source: bool = True) -> D
         # Declared so that a source such as "2024" stays text.
         reader = reader.schema("value string, source string")
     raw = reader.text(path)
-    has_source = by_source
-    lines = raw.select(
+    placed = raw.select(
         F.col("value").alias("text"),
-        (F.col("source") if has_source else F.col("_metadata.file_path")).alias("source"),
+        (F.col("source") if by_source else F.col("_metadata.file_path")).alias("source"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
     )
+    # Two scans of the files may be split differently, for instance after executors joined or left. Lines and
+    # offsets therefore come from one scan, written down with the place of every line.
+    table = new_work_dir(spark, "placed-lines")
+    placed.write.parquet(table)
+    lines = spark.read.schema(placed.schema).parquet(table)
     splits = lines.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_file", "_block", "_first",

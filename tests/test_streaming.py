@@ -3,7 +3,7 @@
 import datetime as dt
 
 from ledgerlens.sources import schemas
-from ledgerlens.streaming import aggregates
+from ledgerlens.streaming import aggregates, alerts
 from ledgerlens.streaming.batches import run_available
 
 T0 = dt.datetime(2024, 1, 1)
@@ -38,3 +38,30 @@ def test_monthly_revenue_counts_late_rows_in_their_month(spark, scratch):
     run_available(aggregates.start_monthly_revenue(spark, landing, out, chk, files_per_batch=1))
     got = {(r.year, r.month): (r.revenue, r.transactions) for r in aggregates.monthly_revenue(spark, out).collect()}
     assert got == {(2024, 1): (12.5, 2), (2024, 2): (10.0, 1), (2023, 1): (1.0, 1)}
+
+
+def test_spending_alerts_come_once_across_restarts(spark, scratch):
+    landing, out, chk = scratch + "/in", scratch + "/out", scratch + "/chk"
+
+    def arrive(*rows):
+        """Sales from (id, customer, price, minutes after midnight), landed and processed."""
+        land(spark, [(i, c, "P", "X", price, 1, "2024-01-01", T0 + dt.timedelta(minutes=at)) for i, c, price, at in rows], landing)
+        run_available(alerts.start_spend_alerts(spark, landing, out, chk, limit=100, files_per_batch=1))
+        return {(r.customer_id, r.day.day): ((r.alerted_at - T0).total_seconds() / 60, r.spend)
+                for r in alerts.spend_alerts(spark, out).collect()}
+
+    assert arrive((1, " a ", 60.0, 1), (1, "A", 70.0, 1), (1, "A", 90.0, 5), (2, "A", 30.0, 6), (3, None, 999.0, 6),
+                  (4, "A", None, 6), (5, "A", float("nan"), 6), (6, " ", 999.0, 6)) == {}   # exactly the limit
+    assert arrive((7, "A", 0.5, 9), (8, "B", 500.0, 9)) == {("A", 1): (9, 100.5), ("B", 1): (9, 500.0)}
+    assert arrive((9, "A", -50.0, 10), (8, "B", 500.0, 11)) == {("A", 1): (9, 100.5), ("B", 1): (9, 500.0)}
+    next_day = arrive((10, "A", 100.0, 1441), (11, "A", 1.0, 1442))
+    assert next_day == {("A", 1): (9, 100.5), ("B", 1): (9, 500.0), ("A", 2): (1442, 101.0)}
+
+
+def test_open_sales_are_compacted(spark, scratch, monkeypatch):
+    monkeypatch.setattr(alerts, "COMPACT_EVERY", 2)
+    for k in range(5):
+        land(spark, [(k, "A", "P", "X", 30.0, 1, "2024-01-01", T0 + dt.timedelta(hours=k))], scratch + "/in")
+    run_available(alerts.start_spend_alerts(spark, scratch + "/in", scratch + "/out", scratch + "/chk", 100, files_per_batch=1))
+    assert [(r.alerted_at, r.spend) for r in alerts.spend_alerts(spark, scratch + "/out").collect()] == [
+        (T0 + dt.timedelta(hours=3), 120.0)]

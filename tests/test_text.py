@@ -72,6 +72,20 @@ def test_line_numbers_exact_when_file_is_split(spark, scratch):
     assert got == {n: t for _, _, n, t in text}
 
 
+def test_no_line_is_lost_when_split_sizes_change_before_the_read(spark, scratch):
+    text = [(i, "big.txt", i, f"line {i} " + "x" * (i % 17)) for i in range(1, 5001)]
+    write_text_files(spark.createDataFrame(text, schemas.TEXT_LINES), scratch + "/big")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for while_building, while_reading in (("4096", "9000"), ("9000", "4096"), (old, "4096")):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", while_building)
+            back = read_text_files(spark, scratch + "/big")
+            spark.conf.set("spark.sql.files.maxPartitionBytes", while_reading)
+            assert sorted((r.line_no, r.text) for r in back.collect()) == [(n, t) for _, _, n, t in text]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
 def test_missing_text_path_uses_fallback_only_when_given(spark, scratch):
     import pytest
     from ledgerlens.sources.files import read_lines_or
