@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.money import to_money
 from ledgerlens.operators import (clean_sales as cs, purchase_timing, recommendations, repurchase, revenue_views,
                                   sales_tables as st)
-from ledgerlens.plans import dashboard
+from ledgerlens.plans import customer_summaries, dashboard
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources.files import write_parquet
 from ledgerlens.sources.tables import read_product_costs, read_transaction_changes, read_transactions
@@ -69,6 +69,13 @@ def past_revenue_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue_views.revenue_as_of(sales_history(spark, tables_dir))
 
 
+def customers_per_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different customers in every run of whole months, from stored daily summaries."""
+    folder = new_work_dir(spark, "customer-summaries")
+    customer_summaries.store_summaries(cleaned_sales(spark, tables_dir), folder)
+    return customer_summaries.customers_in_periods(spark, folder, customer_summaries.whole_month_periods(spark, folder))
+
+
 def visits_of_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's purchases grouped into visits."""
     return purchase_timing.customer_visits(cleaned_sales(spark, tables_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import words
+from ledgerlens.plans import line_index
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources.files import read_plain_lines, read_text_files, write_text_files
 from ledgerlens.sources.tables import read_text_lines
@@ -45,3 +46,10 @@ def note_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def note_file_word_report(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent words of the note files, read back as lines."""
     return words.top_words(read_plain_lines(spark, export_note_files(spark, tables_dir)), k)
+
+
+def best_matching_lines(spark: SparkSession, tables_dir: str, text: str = line_index.DEFAULT_SEARCH, k: int = 10) -> DataFrame:
+    """Index the note lines and return those that match a search text best."""
+    folder = new_work_dir(spark, "line-index")
+    line_index.build_index(read_text_lines(spark, tables_dir), folder)
+    return line_index.search(spark, folder, text, k)
