@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ledgerlens.llm.storage import stored
@@ -36,7 +37,7 @@ COVERED_PERCENT = 80
 BEST = 2000
 
 _BITMAP_BITS = 26
-_RUN_BYTES = 8 << 20
+_RUN_BYTES = 2 << 20
 _SPACE, _BREAK = ord(" "), ord("\n")
 
 _CLEAN = bytearray(range(256))
@@ -107,101 +108,100 @@ class _Phrases:
                                                 pa.py_buffer(data)).cast(pa.string())
 
 
-def _bits(hashes: np.ndarray) -> np.ndarray:
-    return (mixed(hashes) >> np.uint64(64 - _BITMAP_BITS)).astype(np.int64)
-
-
 def _in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bits = _bits(hashes)
+    bits = (hashes >> np.uint64(64 - _BITMAP_BITS)).astype(np.int64)
     return (bitmap[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1 == 1
 
 
-def _counts(phrases: _Phrases, wanted: list[np.ndarray]) -> Iterator[tuple[pa.Array, int, np.ndarray]]:
-    """Distinct wanted phrases of a run with their number of words and their occurrences.
-
-    Inside a run, phrases of as many words are told apart by their 64-bit hashes.
-    """
-    for more, chosen in enumerate(wanted):
-        at = np.flatnonzero(chosen)
-        if len(at):
-            hashes = phrases.hashes[more][at]
-            order = np.argsort(hashes)
-            begins = np.flatnonzero(np.r_[True, np.diff(hashes[order]) != 0])
-            yield phrases.texts(at[order[begins]], more + 1), more + 1, np.diff(np.r_[begins, len(at)])
-
-
-def _count_pass(docs: DataFrame, bitmap: np.ndarray, before: np.ndarray | None, longest: int) -> DataFrame:
-    """Count the phrases that ``bitmap`` makes possible, without those that ``before`` did.
+def _distinct(hashes: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each different hash among the chosen ones occurs first in hash order, and how often."""
+    at = np.flatnonzero(chosen)
+    order = at[np.argsort(hashes[at])]
+    begins = np.flatnonzero(np.r_[True, np.diff(hashes[order]) != 0][:len(order)])
+    return order[begins], np.diff(np.r_[begins, len(order)])
 
-    In a first pass (``before`` is None) the empty phrase counts all words of a language.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast((bitmap, before))
 
+def _hash_counts(docs: DataFrame, shared: Broadcast, longest: int) -> DataFrame:
+    """Count the hashes of phrases that one shared bitmap makes possible, without those that the one before it did."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap, before = shared.value
         for batch in batches:
             for lang, text in _runs(batch.column(0), batch.column(1)):
                 phrases = _Phrases(lang, text, longest)
                 wanted = phrases.possible(bitmap)
-                if before is None:
-                    yield _batch(lang, pa.array([""]), 0, np.array([len(phrases.starts)]))
-                else:
+                if before is not None:
                     wanted = [now & ~then for now, then in zip(wanted, phrases.possible(before), strict=True)]
-                for found in _counts(phrases, wanted):
-                    yield _batch(lang, *found)
+                for words, (hashes, chosen) in enumerate(zip(phrases.hashes, wanted, strict=True), 1):
+                    first, count = _distinct(hashes, chosen)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(hashes[first].view(np.int64)), pa.array(np.full(len(first), words, np.int32)),
+                         pa.array(count)], names=["hash", "words", "count"])
 
-    return (docs.mapInArrow(run, "lang string, phrase string, words int, count long")
-            .groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count")))
+    return docs.mapInArrow(run, "hash long, words int, count long").groupBy("hash", "words").agg(F.sum("count").alias("count"))
 
 
-def _batch(lang: str, texts: pa.Array, words: int, count: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([lang] * len(texts), pa.string()), texts,
-                                       pa.array(np.full(len(texts), words, np.int32)), pa.array(count)], schema=_COUNTS)
-
-
-def _with_phrases(bitmap: np.ndarray, frequent: DataFrame, longest: int) -> np.ndarray:
-    """Add phrases to a bitmap. Only the finished bitmap reaches the driver."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, text in _runs(batch.column(0), batch.column(1)):
-                phrases = _Phrases(lang, text, longest)
-                whole = np.flatnonzero(np.r_[True, phrases.data[phrases.ends[:-1]] == _BREAK]) if len(phrases.ends) else []
-                sizes = np.diff(np.r_[whole, len(phrases.ends)]).astype(np.int64)
-                for words in range(1, longest):
-                    bits = _bits(phrases.hashes[words - 1][np.asarray(whole, np.int64)[sizes == words]])
-                    yield pa.RecordBatch.from_arrays([pa.array(bits)], names=["bit"])
-
-    parts = (frequent.where(F.col("words").between(1, longest - 1)).select("phrase", "lang").mapInArrow(run, "bit long")
-             .groupBy(F.expr("bitmap_bucket_number(bit + 1)").alias("part"))
-             .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(bit + 1))").alias("bits")).collect())
-    grown = bitmap.copy()
+def _bitmap(hashes: DataFrame) -> np.ndarray:
+    """A bitmap of hashes. Only the finished parts of it reach the driver."""
+    bit = f"shiftrightunsigned(hash, {64 - _BITMAP_BITS}) + 1"
+    parts = (hashes.groupBy(F.expr(f"bitmap_bucket_number({bit})").alias("part"))
+             .agg(F.expr(f"bitmap_construct_agg(bitmap_bit_position({bit}))").alias("bits")).collect())
+    bitmap = np.zeros(1 << (_BITMAP_BITS - 3), np.uint8)
     for part in parts:
         own = np.frombuffer(bytes(part["bits"]), np.uint8)
         begin = (part["part"] - 1) * len(own)
-        grown[begin:begin + len(own)] |= own
-    return grown
+        bitmap[begin:begin + len(own)] = own
+    return bitmap
 
 
-def frequent_phrases(docs: DataFrame, min_count: int, start: np.ndarray | None = None,
-                     longest: int = LONGEST) -> DataFrame:
-    """Count every phrase of ``docs(text, lang)`` with at least ``min_count`` occurrences.
+def _likely_frequent(docs: DataFrame, min_count: int, proposed: np.ndarray, longest: int) -> DataFrame:
+    """Hashes of all phrases with at least ``min_count`` occurrences: ``(hash, words)``.
 
-    Returns ``(lang, phrase, words, count)``, each phrase once, and per language the
-    empty phrase with the number of all words. ``start`` proposes phrases. Passes go
-    on until no phrase of the border is frequent: ``longest`` of them without any
+    Passes go on until no phrase of the border is frequent: ``longest`` of them without any
     proposal, one if the proposals were complete.
     """
-    bitmap = np.zeros(1 << (_BITMAP_BITS - 3), np.uint8) if start is None else start
-    before, found = None, None
+    bitmap, before, found = proposed, None, None
     while True:
-        new = stored(_count_pass(docs, bitmap, before, longest).where(F.col("count") >= min_count), "phrases")
+        shared = docs.sparkSession.sparkContext.broadcast((bitmap, before))
+        new = stored(_hash_counts(docs, shared, longest).where(F.col("count") >= min_count).select("hash", "words"),
+                     "phrase-hashes")
+        shared.destroy()
         found = new if found is None else found.unionByName(new)
-        grown = _with_phrases(bitmap, new, longest)
+        grown = bitmap | _bitmap(new.where(F.col("words") < longest))
         if np.array_equal(grown, bitmap):
             return found
         before, bitmap = bitmap, grown
 
 
+def frequent_phrases(docs: DataFrame, min_count: int, proposed: np.ndarray | None = None,
+                     longest: int = LONGEST) -> DataFrame:
+    """Count every phrase of ``docs(text, lang)`` with at least ``min_count`` occurrences.
+
+    Returns ``(lang, phrase, words, count)``, each phrase once, and per language the
+    empty phrase with the number of all words. ``proposed`` is a bitmap of phrases to begin with.
+    """
+    if proposed is None:
+        proposed = np.zeros(1 << (_BITMAP_BITS - 3), np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(_bitmap(_likely_frequent(docs, min_count, proposed, longest)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, text in _runs(batch.column(0), batch.column(1)):
+                phrases = _Phrases(lang, text, longest)
+                yield _batch(lang, pa.array([""]), 0, np.array([len(phrases.starts)]))
+                for words, (hashes, fits) in enumerate(zip(phrases.hashes, phrases.fits, strict=True), 1):
+                    first, count = _distinct(hashes, fits & _in_bitmap(shared.value, hashes))
+                    yield _batch(lang, phrases.texts(first, words), words, count)
+
+    counts = docs.mapInArrow(run, "lang string, phrase string, words int, count long")
+    return stored(counts.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
+                  .where(F.col("count") >= min_count), "phrases")
+
+
+def _batch(lang: str, texts: pa.Array, words: int, count: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([lang] * len(texts), pa.string()), texts,
+                                       pa.array(np.full(len(texts), words, np.int32)), pa.array(count)], schema=_COUNTS)
+
+
 def _part(first: str, count: str) -> Column:
     return F.array_join(F.slice("split", F.expr(first), F.expr(count)), " ")
 
@@ -226,9 +226,9 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
                         F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"))
     sample = stored(texts.where(F.pmod(F.xxhash64("text"), F.lit(sample_step)) == 0), "phrase-sample")
     least = max(2, round(SAMPLE_SLACK * min_count / sample_step))
-    proposed = frequent_phrases(sample, least)
-    start = _with_phrases(np.zeros(1 << (_BITMAP_BITS - 3), np.uint8), proposed, LONGEST)
-    return rank_phrases(frequent_phrases(texts, min_count, start), best)
+    nothing = np.zeros(1 << (_BITMAP_BITS - 3), np.uint8)
+    proposed = _bitmap(_likely_frequent(sample, least, nothing, LONGEST).where(F.col("words") < LONGEST))
+    return rank_phrases(frequent_phrases(texts, min_count, proposed), best)
 
 
 def rank_phrases(frequent: DataFrame, best: int = BEST) -> DataFrame:
