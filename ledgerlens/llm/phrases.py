@@ -37,7 +37,7 @@ COVERED_PERCENT = 80
 BEST = 2000
 
 _BITMAP_BITS = 26
-_RUN_BYTES = 2 << 20
+_RUN_BYTES = 1 << 20
 _SPACE, _BREAK = ord(" "), ord("\n")
 
 _CLEAN = bytearray(range(256))
@@ -54,8 +54,8 @@ def _runs(column: pa.Array, langs: pa.Array) -> Iterator[tuple[str, bytes]]:
     """The texts of each language, joined in runs of some megabytes by a mark that ends a piece."""
     for lang in pc.unique(langs).to_pylist():
         run, size = [], 0
-        for text in column.filter(pc.equal(langs, lang)):
-            run.append(text.as_buffer().to_pybytes())
+        for at in np.flatnonzero(pc.equal(langs, lang)):
+            run.append(column[int(at)].as_buffer().to_pybytes())
             size += len(run[-1])
             if size >= _RUN_BYTES:
                 yield lang, b"\n".join(run)

@@ -126,7 +126,10 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     """Hash the bytes between each start and end; equal bytes give equal hashes wherever they lie."""
     up, down = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
+    sums[1:] = data
+    sums[1:] += np.uint64(1)
+    sums[1:] *= up[:len(data)]
+    np.cumsum(sums, out=sums)
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
