@@ -54,18 +54,24 @@ def tidy_url(url: Column) -> Column:
 
 
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Edges ``(a, b)`` from each page's url to its tidy form, its canonical url and the target of its redirect."""
+    """Edges ``(a, b)`` from each page's url to its tidy form, its canonical url and the target of its redirect.
+
+    Links without a host belong to the page's site, those without a leading slash to its folder.
+    """
     url, html = F.col(url_col), F.col(html_col)
     canonical = F.regexp_extract(html, r"""(?is)<link\b(?=[^>]*\brel=["']?canonical\b)[^>]*\bhref=["']?([^"'\s>]+)""", 1)
     redirect = F.regexp_extract(
-        html, r"""(?is)<meta\b(?=[^>]*\bhttp-equiv=["']?refresh\b)[^>]*\bcontent=["']?[^"'>]*?url=([^"'\s>]+)""", 1)
+        html, r"""(?is)<meta\b(?=[^>]*\bhttp-equiv=["']?refresh\b)[^>]*\bcontent=["']?[^"'>]*?url=["']?([^"'\s>]+)""", 1)
     low = F.lower(html)
     targets = F.array(url, F.when(low.contains("canonical"), canonical), F.when(low.contains("refresh"), redirect))
     site = F.regexp_extract(url, r"^[^/]*://[^/?#]*", 0)
-    links = (pages.where(url.isNotNull()).select(url.alias("a"), site.alias("site"), F.explode(targets).alias("target"))
+    folder = F.concat(site, F.coalesce(F.nullif(F.regexp_extract(url_path(url), "^.*/", 0), F.lit("")), F.lit("/")))
+    links = (pages.where(url.isNotNull())
+             .select(url.alias("a"), site.alias("site"), folder.alias("folder"), F.explode(targets).alias("target"))
              .where("target IS NOT NULL AND target != ''"))
     full = F.when(F.col("target").startswith("//"), F.concat(F.lit("https:"), "target")).when(
-        F.col("target").startswith("/"), F.concat("site", "target")).otherwise(F.col("target"))
+        F.col("target").startswith("/"), F.concat("site", "target")).when(
+        (F.col("site") != "") & ~F.col("target").contains("://"), F.concat("folder", "target")).otherwise(F.col("target"))
     return links.select("a", tidy_url(full).alias("b")).distinct()
 
 

@@ -107,6 +107,23 @@ def test_links_of_pages_in_upper_case(spark):
     assert found == {("https://a.example/", "https://bad.example/x"), ("https://b.example/", "https://bad.example/y")}
 
 
+def test_relative_links_stay_on_their_site(spark):
+    home = '<link rel="canonical" href="index.html">'
+    pages = spark.createDataFrame([
+        (1, "https://bad.example/", home), (2, "https://fine.example/", home), (3, "https://fine.example", home),
+        (4, "https://fine.example/a/b.html?x=1", home), (5, "no url", home),
+        (6, "https://moved.example/", """<meta http-equiv="refresh" content="0; url='https://bad.example/y'">""")],
+        "page_id long, url string, html string")
+    found = {(r.a, r.b) for r in url_filters.page_links(pages).collect() if r.b.endswith(("index.html", "/y"))}
+    assert found == {("https://bad.example/", "https://bad.example/index.html"), ("no url", "index.html"),
+                     ("https://fine.example/", "https://fine.example/index.html"),
+                     ("https://fine.example", "https://fine.example/index.html"),
+                     ("https://fine.example/a/b.html?x=1", "https://fine.example/a/index.html"),
+                     ("https://moved.example/", "https://bad.example/y")}
+    verdicts = {r.id: r.verdict for r in url_filters.judge_pages(pages, RULES).collect()}
+    assert verdicts == {1: "block", 2: "allow", 3: "allow", 4: "allow", 5: "allow", 6: "block"}
+
+
 def test_neighbours_reach_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(1500, 16))
