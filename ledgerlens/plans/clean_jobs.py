@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import to_money
-from ledgerlens.operators import (clean_sales as cs, purchase_timing, recommendations, repurchase, revenue_views,
-                                  sales_tables as st)
+from ledgerlens.operators import (clean_sales as cs, purchase_sequences, purchase_timing, recommendations, repurchase,
+                                  revenue_views, sales_tables as st)
 from ledgerlens.plans import customer_summaries, dashboard
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources.files import write_parquet
@@ -106,6 +106,11 @@ def recommended_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommendations.recommend(bought, spark.read.schema(similar.schema).parquet(pairs))
 
 
+def products_bought_in_turn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sequences of products that many customers buy one after another."""
+    return purchase_sequences.purchase_sequences(cleaned_sales(spark, tables_dir))
+
+
 def restate_months(spark: SparkSession, table_path: str, figures: DataFrame) -> DataFrame:
     """Bring the stored monthly figures at ``table_path`` up to date and return both sides compared.
 
