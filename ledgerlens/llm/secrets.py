@@ -12,7 +12,7 @@ candidate counts as a secret, unless an allow-list names it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -46,36 +46,68 @@ CLASSES = {
 ALLOWED = ("d41d8cd98f00b204e9800998ecf8427e", "da39a3ee5e6b4b0d3255bfef95601890afd80709",
            "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855")
 
+#: Matches that are gathered at a time.
+BLOCK = 500
+
 KINDS = (*KNOWN_FORMS, *CLASSES)
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
+def _walk(items: Column, output: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """Go through an array with a running position; returns the outputs in blocks of ``BLOCK``.
+
+    ``step`` takes the position and an item and returns the next position and an output of
+    type ``output``. Each step copies only the outputs of its own block, so time grows in
+    proportion to the array.
+    """
+    def state(at: Column, out: Column) -> Column:
+        return F.struct(at.alias("at"), out.alias("out"))
+
+    def one(so_far: Column, item: Column) -> Column:
+        at, found = step(so_far["at"], item)
+        return state(at, F.concat(so_far["out"], F.array(found.cast(output))))
+
+    def block(so_far: Column, some: Column) -> Column:
+        done = F.aggregate(some, state(so_far["at"], F.array().cast(f"array<{output}>")), one)
+        return F.transform(F.array(done), lambda d: state(d["at"], F.concat(so_far["out"], F.array(d["out"]))))[0]
+
+    def in_blocks(whole: Column) -> Column:
+        firsts = F.when(F.size(whole) > 0, F.sequence(F.lit(1), F.size(whole), F.lit(BLOCK))).otherwise(F.array().cast("array<int>"))
+        return F.transform(firsts, lambda first: F.slice(whole, first, F.lit(BLOCK)))
+
+    # A one-element array binds the items, so that they are worked out once and not for every block.
+    blocks = F.flatten(F.transform(F.array(items), in_blocks))
+    return F.aggregate(blocks, state(F.lit(0), F.array().cast(f"array<array<{output}>>")), block, lambda end: end["out"])
+
+
 def _matches(text: Column, pattern: str, kind: int) -> Column:
     """Every match of a pattern from left to right as (start, kind, end, value)."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>").alias("spans"))
 
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
+    def step(at: Column, pair: Column) -> tuple[Column, Column]:
+        begin = at + F.length(pair["gap"])
         end = begin + F.length(pair["value"])
-        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        return end, F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), pair["value"].alias("value"))
 
     pairs = F.zip_with(F.slice(between, F.lit(1), F.size(found)), found,
                        lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    return F.aggregate(pairs, start, step, lambda state: state["spans"])
+    return F.flatten(_walk(pairs, "struct<start:int,kind:int,end:int,value:string>", step))
 
 
-def _known(text: Column, name: str) -> Column:
-    """Spans of a known form, without the matches that are too short."""
+def _known(text: Column, name: str, allowed: Sequence[str]) -> Column:
+    """Spans of a known form, without the matches that are too short or whose value is allowed."""
     pattern, group, least = KNOWN_FORMS[name]
     measured = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     spans = F.zip_with(_matches(text, pattern, KINDS.index(name)), measured,
-                       lambda span, value: F.when(F.length(value) >= least, span))
+                       lambda span, value: F.when((F.length(value) >= least) & ~_is_allowed(value, allowed), span))
     return F.filter(spans, lambda span: span.isNotNull())
 
 
+def _is_allowed(value: Column, allowed: Sequence[str]) -> Column:
+    return F.lower(value).isin(*map(str.lower, allowed)) if allowed else F.lit(False)
+
+
 def window_entropy(value: Column, alphabet: str, window: int) -> Column:
     """Highest Shannon entropy, in bits, of any window of a string over an alphabet.
 
@@ -118,18 +150,19 @@ def _random_looking(text: Column, name: str, allowed: Sequence[str]) -> Column:
 
     def suspicious(span: Column) -> Column:
         value = F.lower(span["value"]) if name == "entropy_hex" else span["value"]
-        return ~F.lower(value).isin(*map(str.lower, allowed)) & (window_entropy(value, alphabet, window) >= least)
+        return ~_is_allowed(value, allowed) & (window_entropy(value, alphabet, window) >= least)
 
     return F.filter(_matches(text, pattern, KINDS.index(name)), suspicious)
 
 
 def with_secret_spans(docs: DataFrame, text_col: str = "text", spans_col: str = "secret_spans",
-                      allowed: Sequence[str] = ALLOWED) -> DataFrame:
+                      allowed: Sequence[str] = ALLOWED, allowed_in_known_forms: Sequence[str] = ()) -> DataFrame:
     """Add a column with all secrets of a text: an array of (start, kind, end), by start and then kind.
 
     Positions count code points from 0 and the end is exclusive. ``kind`` is a place
-    in ``KINDS``. The allow-list suppresses random-looking strings, not known forms.
-    Null and empty texts have an empty array.
+    in ``KINDS``. ``allowed`` suppresses random-looking strings; known forms are reported
+    unless their value is in ``allowed_in_known_forms``. Null and empty texts have an empty
+    array. Repeated rows are each searched; texts of any length are searched whole.
 
     Each kind's cheap test comes first, in a projection of its own, so that the
     costly patterns only run over the few texts that can match.
@@ -138,7 +171,7 @@ def with_secret_spans(docs: DataFrame, text_col: str = "text", spans_col: str =
     signs = {name: text.rlike(sign) for name, sign in _SIGNS.items()}
     signs |= {name: text.rlike(_DIGIT) & text.rlike(CLASSES[name][0]) for name in CLASSES}
     probes = {f"_{spans_col}_{name}": F.when(sign, text) for name, sign in signs.items()}
-    found = [_known(F.col(f"_{spans_col}_{name}"), name) for name in KNOWN_FORMS]
+    found = [_known(F.col(f"_{spans_col}_{name}"), name, allowed_in_known_forms) for name in KNOWN_FORMS]
     found += [_random_looking(F.col(f"_{spans_col}_{name}"), name, allowed) for name in CLASSES]
     plain = [F.transform(F.coalesce(spans, F.array()), lambda s: F.struct(s["start"], s["kind"], s["end"])).cast(_SPANS)
              for spans in found]
@@ -153,22 +186,31 @@ def spans_as_text(spans: Column) -> Column:
 
 def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     """The text with every secret replaced by a mark; spans that overlap are replaced together."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    def step(at: Column, span: Column) -> tuple[Column, Column]:
+        gap_end = F.greatest(span["start"], at)
+        return F.greatest(at, span["end"]), F.struct(
+            at.alias("from"), gap_end.alias("to"), F.greatest(at, span["end"]).alias("end"), (span["start"] >= at).alias("fresh"))
 
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substr(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        fresh = F.when(span["start"] >= state["at"], F.lit(mark)).otherwise("")
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], gap, fresh).alias("out"))
+    def written(block: Column) -> Column:
+        """The block's part of the text, cut out once, with its gaps and marks."""
+        begin, end = block[0]["from"], F.element_at(block, -1)["end"]
+        return F.array_join(F.flatten(F.transform(F.array(F.substr(text, begin + 1, end - begin)), lambda part: F.transform(
+            block, lambda piece: F.concat(F.substr(part, piece["from"] - begin + 1, piece["to"] - piece["from"]),
+                                          F.when(piece["fresh"], F.lit(mark)).otherwise(""))))), "")
 
-    return F.when(F.size(spans) == 0, text).otherwise(
-        F.aggregate(spans, start, step, lambda state: F.concat(state["out"], F.substr(text, state["at"] + 1))))
+    blocks = _walk(spans, "struct<from:int,to:int,end:int,fresh:boolean>", step)
+    rest = F.substr(text, F.array_max(F.transform(spans, lambda span: span["end"])) + 1)
+    return F.when(F.size(spans) == 0, text).otherwise(F.concat(F.array_join(F.transform(blocks, written), ""), rest))
 
 
 def redact_documents(docs: DataFrame, text_col: str = "text", length_col: str = "n_chars",
                      allowed: Sequence[str] = ALLOWED) -> DataFrame:
-    """Replace the secrets in the documents' texts and set their lengths anew; other columns and rows stay."""
+    """Replace the secrets in the documents' texts and set their lengths anew; other columns and rows stay.
+
+    Allowed values stay too, whatever form they have.
+    """
     spans = "_secret_spans"
-    found = with_secret_spans(docs, text_col, spans, allowed)
+    found = with_secret_spans(docs, text_col, spans, allowed, allowed_in_known_forms=allowed)
     changed = F.size(spans) > 0
     out = found.withColumn(text_col, redacted(F.col(text_col), F.col(spans)))
     if length_col in docs.columns:
