@@ -9,6 +9,11 @@ the neighbours of the best vectors found so far until nothing better turns up.
 Equal vectors are one node of the graph, so many copies neither crowd the lists nor
 gather in one task. The graph is built on rounded unit vectors; the scores returned
 are exact inner products of the original ones.
+
+A long vector can have a large inner product with one that points elsewhere, where links
+by angle don't lead. So the longest quarter of the vectors has a graph of its own, and so
+has the longest quarter of these, as long as their lengths differ. A search follows the
+links of all these graphs.
 """
 
 from __future__ import annotations
@@ -32,6 +37,9 @@ SIDE_ROWS = 64
 #: The descent ends when a round changes at most this share of the graph's links.
 SETTLED = 0.01
 
+#: Vectors whose lengths differ by at most this factor rank about the same by angle and by inner product.
+SAME_LENGTH = 1.05
+
 _FOUND = "id long, other long, near int"
 
 
@@ -50,6 +58,10 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, id_col: str = "vec_i
     nodes = stored(rows.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "nodes")
     small = stored(nodes.select("id", "vector").mapInArrow(_round_vectors, "id long, small binary"), "rounded")
     graph = descend(small, first_links(small))
+    for layer, size in longest_layers(nodes):
+        among = stored(small.join(layer, "id", "left_semi"), "layer")
+        links = first_links(among)  # complete if all of them fit into one group
+        graph = graph.union(links if size < 2 * GROUP_ROWS else descend(among, links))
     members = _first_members(rows, nodes, k + 1)
     queries = rows.where(F.expr(is_query)).select(F.col("id").alias("query_id"), "vector")
     asked = stored(queries.join(nodes.select(F.col("id").alias("node"), "vector"), "vector").select("query_id", "node"),
@@ -73,6 +85,25 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.select("id", zero.alias("vector")).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def longest_layers(nodes: DataFrame) -> list[tuple[DataFrame, int]]:
+    """The longest quarter of all vectors, the longest quarter of those and so on, as (ids, number of ids).
+
+    Ends when a layer's vectors are about equally long or few enough to be linked to all others.
+    Vectors of one length stay together, so a layer may be larger or smaller than a quarter.
+    """
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    everything = layer = stored(nodes.select("id", length.alias("length")), "lengths")
+    layers: list[tuple[DataFrame, int]] = []
+    while True:
+        size, shortest, longest, limit = layer.agg(F.count("*"), F.min("length"), F.max("length"),
+                                                   F.percentile_approx("length", 0.75)).first()
+        if layer is not everything:
+            layers.append((layer.select("id"), size))
+        if size <= LINKS or longest <= SAME_LENGTH * shortest:
+            return layers
+        layer = layer.where(F.col("length") >= limit if limit > shortest else F.col("length") > limit)
+
+
 def _first_members(rows: DataFrame, nodes: DataFrame, count: int) -> DataFrame:
     """The ``count`` smallest ids of each node's equal vectors: all that a result can need of them.
 

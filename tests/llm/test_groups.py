@@ -141,6 +141,31 @@ def test_neighbours_reach_brute_force(spark):
     assert found["query_id"].nunique() == 30 and hits >= 0.9 * 600
 
 
+def test_neighbours_among_vectors_of_unequal_length(spark):
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(6000, 48))
+    vectors *= np.exp(draw.normal(size=(6000, 1))) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours.nearest(frame, "id % 100 = 0").toPandas()
+    hits = 0
+    for query, own in found.groupby("query_id"):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20]) & set(own["id"]))
+    assert hits >= 0.97 * 20 * 60
+
+
+def test_layers_end_where_lengths_are_alike(spark):
+    def sizes(lengths):
+        nodes = spark.createDataFrame([(k, [0.0, x]) for k, x in enumerate(lengths)], "id long, vector array<double>")
+        return [size for _, size in nearest_neighbours.longest_layers(nodes)]
+
+    assert sizes([1.0] * 500) == sizes([1.0, 1.04] * 250) == sizes([]) == []
+    assert sizes([1.0] * 400 + [3.0] * 100) == [100]
+    assert sizes([1.0] * 300 + [3.0] * 200) == [200]
+    assert sizes([1.01**k for k in range(640)])[:2] == [161, 41]
+
+
 def test_graph_and_search_go_on_until_they_settle(spark):
     angles = np.arange(200) * 2 * np.pi / 200
     circle = np.rint(127 * np.stack([np.cos(angles), np.sin(angles)], axis=1)).astype(np.int8)
