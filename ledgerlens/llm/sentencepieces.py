@@ -2,9 +2,9 @@
 
 Encoding starts from single characters and keeps an agenda of neighbouring
 pieces that form a piece of the vocabulary. The best candidate merges first. With
-dropout, a keyed hash skips some candidates, so that a model sees words cut in
-several ways; every variant decodes to the same text. The same seed gives the
-same tokens on every run and under any partitioning.
+dropout, a keyed hash skips some candidates, anew each time a word occurs, so that a
+model sees it cut in many ways; all of them decode to the same text. The same seed
+gives the same tokens on every run and under any partitioning.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import heapq
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -23,9 +24,7 @@ from pyspark.sql import DataFrame, functions as F
 from ledgerlens.llm.text_arrays import text_runs
 
 SPACE = "▁"
-#: Ways in which one pass over the data cuts a word; each document uses one of them.
-VARIANTS = 2
-#: Words whose tokens a worker remembers for each variant, and the longest that it remembers.
+#: Words whose merges a worker remembers, and the longest that it remembers.
 REMEMBERED_WORDS, REMEMBERED_LENGTH = 400_000, 48
 
 _UNITS = re.compile(" *[^ \n]+| +|\n")
@@ -39,7 +38,8 @@ class Vocabulary:
     ``letters`` maps code points to one-character pieces and -1; ``pairs`` are the
     sorted keys of neighbouring pieces that form a piece, ``merged`` what they form;
     ``order`` says which piece is formed first. ``bytes_at`` are the pieces of single
-    bytes and ``texts`` what every piece stands for.
+    bytes and ``texts`` what every piece stands for. ``slots`` says for each hash of a key
+    where in ``pairs`` it is, or -1 if several keys share the hash.
     """
 
     name: str
@@ -49,6 +49,7 @@ class Vocabulary:
     order: np.ndarray
     bytes_at: list[int]
     texts: list[bytes]
+    slots: np.ndarray
     merges: dict[int, int] = field(default_factory=dict)
 
     def __getstate__(self) -> dict:
@@ -60,6 +61,13 @@ class Vocabulary:
             self.merges.update(zip(self.pairs.tolist(), self.merged.tolist(), strict=True))
         return self.merges
 
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Where in ``pairs`` each key is, if it is there at all."""
+        at = self.slots[_slot(keys)].astype(np.int64)
+        unsure = np.flatnonzero(at < 0)
+        at[unsure] = np.minimum(np.searchsorted(self.pairs, keys[unsure]), len(self.pairs) - 1)
+        return at
+
 
 def load_vocabulary(model_file: str) -> Vocabulary:
     """Read the pieces of a merge-type SentencePiece model that has byte pieces."""
@@ -82,17 +90,26 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     texts = [piece.replace(SPACE, " ").encode() if piece in ids else b"" for piece in pieces]
     for value, k in enumerate(bytes_at):
         texts[k] = bytes([value])
+    slots, used = np.zeros(1 << 20, np.int32), np.bincount(_slot(keys), minlength=1 << 20)
+    slots[_slot(keys)] = np.arange(len(keys))
+    slots[used > 1] = -1
     return Vocabulary(f"{model_file}:{crc32(repr(pieces).encode())}", letters, keys,
-                      np.array([pairs[k] for k in keys.tolist()], np.int64), order.astype(np.int64), bytes_at, texts)
+                      np.array([pairs[k] for k in keys.tolist()], np.int64), order.astype(np.int64), bytes_at, texts,
+                      slots)
 
 
 def _pair(left, right):
     return left << 20 | right
 
 
-def _draw(state, place, piece):
-    """A number below 2**32 from a word's hash, a place in the word and the piece that a merge would form."""
-    value = (state ^ (place * 0x9E3779B1) ^ (piece * 0x85EBCA6B)) & 0xFFFFFFFF
+def _slot(keys: np.ndarray) -> np.ndarray:
+    """A 20-bit hash of each key."""
+    return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).view(np.int64)
+
+
+def _draw(key, place, piece):
+    """A number below 2**32 from a word's key, a place in the word and the piece that a merge would form."""
+    value = (key ^ (place * 0x9E3779B1) ^ (piece * 0x85EBCA6B)) & 0xFFFFFFFF
     value = ((value ^ (value >> 16)) * 0x45D9F3B) & 0xFFFFFFFF
     value = ((value ^ (value >> 16)) * 0x45D9F3B) & 0xFFFFFFFF
     return value ^ (value >> 16)
@@ -111,13 +128,13 @@ def _as_tokens(pieces: list[int], word: str, places: list[int], vocabulary: Voca
 def encode_word(word: str, vocabulary: Vocabulary, dropout: float = 0.0, key: int = 0) -> list[int]:
     """Tokens of one word with the spaces before it, by an agenda of candidate merges.
 
-    ``dropout`` is the share of candidates that the hash of ``key``, the word, the
-    place and the piece skips. A skipped candidate comes up again only if a
+    ``dropout`` is the share of candidates that the hash of ``key``, the place and the
+    piece skips. A skipped candidate comes up again only if a
     neighbour's merge makes a new one.
     """
     merges, order = vocabulary.merge_table(), vocabulary.order
     pieces = vocabulary.letters[np.frombuffer(word.encode("utf-32-le"), np.uint32)].tolist()
-    limit, state = int(dropout * 2**32), crc32(word.encode(), key)
+    limit = int(dropout * 2**32)
     after, before = [*range(1, len(pieces)), -1], [-1, *range(len(pieces) - 1)]
     agenda: list[tuple[int, int, int, int, int]] = []
 
@@ -135,7 +152,7 @@ def encode_word(word: str, vocabulary: Vocabulary, dropout: float = 0.0, key: in
         right = after[left]
         if gone[left] or right < 0 or (pieces[left], pieces[right]) != (was_left, was_right):
             continue
-        if _draw(state, left, merged) < limit:
+        if _draw(key, left, merged) < limit:
             continue
         pieces[left], gone[right], after[left] = merged, True, after[right]
         if after[left] >= 0:
@@ -146,13 +163,16 @@ def encode_word(word: str, vocabulary: Vocabulary, dropout: float = 0.0, key: in
     return _as_tokens([pieces[k] for k in places], word, places, vocabulary) if places else []
 
 
-def encode_words(words: list[str], vocabulary: Vocabulary, dropout: float = 0.0, key: int = 0) -> list[bytes]:
+def encode_words(words: list[str], vocabulary: Vocabulary, dropout: float = 0.0, keys: int | np.ndarray = 0,
+                 merges: list[tuple[np.ndarray, ...]] | None = None) -> list[bytes]:
     """Tokens of many words at once, as bytes of 32-bit numbers; the same tokens as :func:`encode_word`.
 
-    All agendas advance together: each round takes the best candidate of every word.
+    ``keys`` is one key for all words or one for each. All agendas advance together: each
+    round takes the best candidate of every word. ``merges`` receives what each round
+    merged, as word numbers, places and the pieces formed.
     """
     lengths = np.fromiter(map(len, words), np.int64, len(words))
-    states = np.fromiter((crc32(word.encode(), key) for word in words), np.int64, len(words))
+    keys = np.broadcast_to(keys, len(words))
     limit = int(dropout * 2**32)
     pieces = vocabulary.letters[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)].astype(np.int64)
     owner = np.repeat(np.arange(len(words)), lengths)
@@ -161,12 +181,14 @@ def encode_words(words: list[str], vocabulary: Vocabulary, dropout: float = 0.0,
     def candidates(left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What the pieces at ``left`` form with their right neighbours, and in which order."""
         right = np.minimum(left + 1, len(pieces) - 1)
-        key = _pair(pieces[left], pieces[right])
-        at = np.minimum(np.searchsorted(vocabulary.pairs, key), len(vocabulary.pairs) - 1)
-        fits = ((vocabulary.pairs[at] == key) & (owner[left] == owner[right]) & (left != right)
-                & (pieces[left] >= 0) & (pieces[right] >= 0))
-        forms = np.where(fits, vocabulary.merged[at], 0)
-        return forms, np.where(fits, vocabulary.order[forms], _NEVER >> 32)
+        able = np.flatnonzero((owner[left] == owner[right]) & (left != right) & (pieces[left] >= 0) & (pieces[right] >= 0))
+        key = _pair(pieces[left[able]], pieces[right[able]])
+        at = vocabulary.find(key)
+        fits = vocabulary.pairs[at] == key
+        forms, ranks = np.zeros(len(left), np.int64), np.full(len(left), _NEVER >> 32)
+        forms[able[fits]] = vocabulary.merged[at[fits]]
+        ranks[able[fits]] = vocabulary.order[forms[able[fits]]]
+        return forms, ranks
 
     forms, ranks = candidates(np.arange(len(pieces)))
     done: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
@@ -181,9 +203,11 @@ def encode_words(words: list[str], vocabulary: Vocabulary, dropout: float = 0.0,
             continue
         at = best[going] & 0xFFFFFFFF
         if limit:
-            skipped = _draw(states[owner[at]], place[at], forms[at]) < limit
+            skipped = _draw(keys[owner[at]], place[at], forms[at]) < limit
             ranks[at[skipped]] = _NEVER >> 32
             at = at[~skipped]
+        if merges is not None:
+            merges.append((owner[at], place[at], forms[at]))
         pieces[at] = forms[at]
         stays = np.ones(len(pieces), bool)
         stays[at + 1] = False
@@ -207,28 +231,71 @@ def encode_words(words: list[str], vocabulary: Vocabulary, dropout: float = 0.0,
 
 
 class Encoder:
-    """Encodes texts with one way of cutting words, and remembers the words it has seen."""
+    """Encodes texts, and remembers how the words it has seen merge when no candidate is skipped."""
 
-    def __init__(self, vocabulary: Vocabulary, dropout: float = 0.0, key: int = 0):
-        self.how = vocabulary, dropout, key
-        self.known: dict[str, bytes] = {}
+    def __init__(self, vocabulary: Vocabulary, dropout: float = 0.0):
+        self.vocabulary, self.dropout = vocabulary, dropout
+        self._forget()
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Tokens of whole texts. The format puts a space before a text, which decoding takes away."""
-        cut = [_UNITS.findall(" " + text) if text else [] for text in texts]
-        wanted = set().union(*cut)
+    def _forget(self) -> None:
+        """Start anew; number 0 stands for all words too long to remember."""
+        self.known: dict[str, int] = {}
+        self.tokens: list[bytes] = [b""]
+        self.ends, self.places, self.forms = np.zeros(2, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _learn(self, wanted: set[str]) -> None:
         new = wanted - self.known.keys()
         if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known, new = {}, wanted
-        short = [word for word in new if len(word) <= REMEMBERED_LENGTH]
-        self.known.update(zip(short, encode_words(short, *self.how), strict=True))
-        long = {word: np.array(encode_word(word, *self.how), np.int32).tobytes()
-                for word in new if len(word) > REMEMBERED_LENGTH}
-        self.known.update(long)
-        tokens = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in cut]
+            self._forget()
+            new = wanted
+        words, merges = list(new), []
+        self.known.update(zip(words, range(len(self.tokens), len(self.tokens) + len(words)), strict=True))
+        self.tokens += encode_words(words, self.vocabulary, merges=merges)
+        if merges:
+            owner, place, form = (np.concatenate(x) for x in zip(*merges, strict=True))
+            order = np.argsort(owner, kind="stable")
+            self.places, self.forms = np.append(self.places, place[order]), np.append(self.forms, form[order])
+        else:
+            owner = np.zeros(0, np.int64)
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(np.bincount(owner, minlength=len(words))))
+
+    def _skipping(self, numbers: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Which of the known words ``numbers`` skip one of their merges under their keys."""
+        counts = self.ends[numbers + 1] - self.ends[numbers]
+        at = np.repeat(self.ends[numbers] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        skipped = _draw(np.repeat(keys, counts), self.places[at], self.forms[at]) < int(self.dropout * 2**32)
+        return np.unique(np.repeat(np.arange(len(numbers)), counts)[skipped])
+
+    def encode(self, texts: list[str], variants: np.ndarray | None = None) -> list[np.ndarray]:
+        """Tokens of whole texts. The format puts a space before a text, which decoding takes away.
+
+        Each word of a text has its own key, from the text's number in ``variants`` and the
+        word's place. A word that skips none of its usual merges has its usual tokens; the
+        others are encoded one by one.
+        """
+        cut = [_UNITS.findall(" " + text) if text else [] for text in texts]
+        sizes = np.fromiter(map(len, cut), np.int64, len(cut))
+        words, ends = list(chain.from_iterable(cut)), np.cumsum(sizes)
+        variants = np.zeros(len(texts), np.int64) if variants is None else variants.astype(np.int64)
+        keys = _draw(np.repeat(variants, sizes), np.arange(len(words)) - np.repeat(ends - sizes, sizes), 0)
+        distinct = set(words)
+        long = {word for word in distinct if len(word) > REMEMBERED_LENGTH}
+        self._learn(distinct - long)
+        self.known.update(dict.fromkeys(long, 0))
+        listed = list(map(self.known.__getitem__, words))
         for word in long:
             del self.known[word]
-        return tokens
+        found, numbers = list(map(self.tokens.__getitem__, listed)), np.array(listed, np.int64)
+        for k in np.flatnonzero(numbers == 0).tolist():
+            found[k] = np.array(encode_word(words[k], self.vocabulary, self.dropout, int(keys[k])), np.int32).tobytes()
+        if self.dropout:
+            short = np.flatnonzero(numbers)
+            again = short[self._skipping(numbers[short], keys[short])]
+            redone = encode_words([words[k] for k in again.tolist()], self.vocabulary, self.dropout, keys[again])
+            for k, tokens in zip(again.tolist(), redone, strict=True):
+                found[k] = tokens
+        return [np.frombuffer(b"".join(found[end - size:end]), np.int32)
+                for end, size in zip(ends.tolist(), sizes.tolist(), strict=True)]
 
 
 _encoders: dict[tuple, Encoder] = {}
@@ -238,34 +305,27 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text
            dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """Tokens of every whole text: ``(id, variant, tokens)``, one row per input row.
 
-    Each document uses one of ``VARIANTS`` ways to cut words, chosen by its id; take
-    another seed for each pass over the data. An empty text has no tokens, a null
+    ``variant`` is a hash of the id and the seed. Which merges a document skips follows
+    from it, so take another seed for each pass over the data. An empty text has no tokens, a null
     text null.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     rows = docs.select(F.col(id_col).cast("long").alias("id"),
-                       F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(VARIANTS)).cast("int").alias("variant"),
+                       F.xxhash64(F.col(id_col), F.lit(seed)).bitwiseAND((1 << 31) - 1).cast("int").alias("variant"),
                        F.col(text_col).alias("text"))
-    return rows.mapInArrow(_encode_rows(shared, dropout, seed), "id long, variant int, tokens array<int>")
+    return rows.mapInArrow(_encode_rows(shared, dropout), "id long, variant int, tokens array<int>")
 
 
-def _encode_rows(shared, dropout: float, seed: int) -> Callable:
+def _encode_rows(shared, dropout: float) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = shared.value
+        name = (shared.value.name, dropout)
+        if name not in _encoders:
+            _encoders.clear()
+            _encoders[name] = Encoder(shared.value, dropout)
         for batch in batches:
-            for part in text_runs(batch.column(2), 4 << 20):
+            for part in text_runs(batch.column(2), 1 << 20):
                 rows = batch.slice(part.first_row, part.rows)
-                variants, texts = rows.column(1).to_numpy(), rows.column(2).to_pylist()
-                tokens: list[np.ndarray] = [np.zeros(0, np.int32)] * len(texts)
-                for variant in np.unique(variants).tolist():
-                    name = (vocabulary.name, dropout, seed, variant)
-                    if name not in _encoders:
-                        if len(_encoders) >= VARIANTS:
-                            _encoders.clear()
-                        _encoders[name] = Encoder(vocabulary, dropout, seed * VARIANTS + variant)
-                    own = np.flatnonzero(variants == variant).tolist()
-                    for k, found in zip(own, _encoders[name].encode([texts[k] or "" for k in own]), strict=True):
-                        tokens[k] = found
+                tokens = _encoders[name].encode(rows.column(2).to_pylist(), rows.column(1).to_numpy())
                 lengths = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(lengths), pa.array(np.concatenate(tokens)),
                                                  mask=rows.column(2).is_null())

@@ -185,6 +185,15 @@ def test_dropout_varies_and_decodes_exactly(spark, model_file):
         sentencepieces.encode_word(w, vocabulary, 0.3, 5) for w in words]
 
 
+def test_remembered_words_are_cut_as_single_ones(model_file):
+    vocabulary = sentencepieces.load_vocabulary(model_file)
+    text = " ".join(["rivers and hills", "é日x▁ sentence", "\n", "q" * 60] * 30)
+    words = sentencepieces._UNITS.findall(" " + text)
+    keys = sentencepieces._draw(np.int64(7), np.arange(len(words)), 0).tolist()
+    alone = [token for word, key in zip(words, keys) for token in sentencepieces.encode_word(word, vocabulary, 0.2, key)]
+    assert sentencepieces.Encoder(vocabulary, 0.2).encode(["", text], np.array([1, 7]))[1].tolist() == alone
+
+
 QUESTION = ("A train leaves Paris at 60 km per hour and reaches the coast after 3 hours of steady travel, so how far "
             "away is the coast from Paris in the end")
 
