@@ -89,7 +89,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document as tokens, with a tenth of the candidate merges skipped."""
+    """Every document as tokens, with a tenth of the candidate merges skipped, anew for each word of each document."""
     return tokenised(_table(spark, tables_dir, "documents"))
 
 

@@ -185,6 +185,17 @@ def test_dropout_varies_and_decodes_exactly(spark, model_file):
         sentencepieces.encode_word(w, vocabulary, 0.3, 5) for w in words]
 
 
+def test_each_occurrence_of_a_word_draws_anew(spark, model_file):
+    vocabulary = sentencepieces.load_vocabulary(model_file)
+    docs = documents(spark, ["sentence " * 2000] * 2)
+    first, second = (r.tokens for r in jobs.tokenised(docs).collect())
+    cuts = [Counter(map(tuple, np.split(tokens, np.flatnonzero(np.isin(tokens, starts))[1:])))
+            for tokens in (np.array(first), np.array(second))
+            for starts in [[k for k, text in enumerate(vocabulary.texts) if text.startswith(b" ")]]]
+    assert min(map(len, cuts)) > 10
+    assert first != second
+
+
 def test_remembered_words_are_cut_as_single_ones(model_file):
     vocabulary = sentencepieces.load_vocabulary(model_file)
     text = " ".join(["rivers and hills", "é日x▁ sentence", "\n", "q" * 60] * 30)
