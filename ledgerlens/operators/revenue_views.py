@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,16 +17,24 @@ def sales_cube(clean: DataFrame) -> DataFrame:
     """Sales, customers and revenue by year, category and product, with all subtotals.
 
     ``grouped_by`` names the columns of a row's group, such as ``year+product``; it is ``total``
-    for all sales. Sales are summed per customer first, so that only one row per customer
-    and group is copied for the eight groupings.
+    for all sales. Sales and revenue are summed by all three columns first, so only these few
+    rows are copied for the eight groupings. Customers are counted from one row per customer,
+    which holds the groups that they bought in.
     """
-    per_customer = (clean.groupBy(F.year("date").alias("year"), "category", "product", "customer_id")
-                    .agg(F.count(F.lit(1)).alias("sales"), F.sum(amount_cents()).alias("cents")))
+    sales = clean.select(F.year("date").alias("year"), "category", "product", "customer_id", amount_cents().alias("cents"))
     used = F.concat_ws("+", *[F.when(F.grouping(level) == 0, F.lit(level)) for level in LEVELS])
-    return (per_customer.cube(*LEVELS)
-            .agg(used.alias("used"), F.sum("sales").alias("sales"), F.count_distinct("customer_id").alias("customers"),
+    sums = (sales.groupBy(*LEVELS).agg(F.count(F.lit(1)).alias("sales"), F.sum("cents").alias("cents")).cube(*LEVELS)
+            .agg(used.alias("used"), F.sum("sales").alias("sales"), F.sum("cents").alias("cents")).where("sales > 0"))
+    groupings = [names for size in range(len(LEVELS) + 1) for names in combinations(LEVELS, size)]
+    groups = [F.struct(F.lit("+".join(names)).alias("used"),
+                       *[F.when(F.lit(level in names), F.col(level)).alias(level) for level in LEVELS]) for names in groupings]
+    customers = (sales.where("customer_id IS NOT NULL").groupBy("customer_id")
+                 .agg(*[F.collect_set(group).alias(f"groups_{k}") for k, group in enumerate(groups)])
+                 .select(F.explode(F.concat(*[f"groups_{k}" for k in range(len(groups))])).alias("group"))
+                 .select("group.*").groupBy("used", *LEVELS).agg(F.count(F.lit(1)).alias("customers")))
+    return (sums.unionByName(customers, allowMissingColumns=True).groupBy("used", *LEVELS)
+            .agg(F.sum("sales").alias("sales"), F.coalesce(F.sum("customers"), F.lit(0)).alias("customers"),
                  to_money(F.coalesce(F.sum("cents"), F.lit(0))).alias("revenue"))
-            .where("sales > 0")
             .select(F.when(F.col("used") == "", "total").otherwise(F.col("used")).alias("grouped_by"), *LEVELS,
                     "sales", "customers", "revenue"))
 

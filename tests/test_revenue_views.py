@@ -69,6 +69,15 @@ def test_open_waits_count_until_the_data_ends(spark):
     assert found == [(2, 4, 1, 0.75), (4, 3, 1, pytest.approx(0.5))]
 
 
+def test_subtotals_copy_no_customer_rows(spark):
+    clean = clean_rows(spark, ("C", "A", 1.0, 1, "2024-01-01"), ("C", "B", 1.0, 1, "2024-01-01"), (None, "B", 1.0, 1, "2024-01-02"))
+    cube = revenue_views.sales_cube(clean)
+    copied = [line for line in cube._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line]
+    assert copied and not any("customer_id" in line for line in copied)
+    assert {(r.grouped_by, r["product"]): (r.sales, r.customers) for r in cube.where("grouped_by IN ('total', 'product')").collect()} == {
+        ("total", None): (3, 1), ("product", "A"): (1, 1), ("product", "B"): (2, 1)}
+
+
 def test_reports_on_no_sales(spark):
     clean = clean_rows(spark, ("C", "A", 1.0, 1, "2024-01-01")).limit(0)
     for report in (revenue_views.sales_cube, revenue_views.revenue_change_drivers, purchase_timing.customer_visits,
