@@ -45,6 +45,13 @@ def test_recommendations_match_brute_force(spark, odd_tables, small_tables):
         assert offers(sales) == brute_force_offers(map(tuple, sales.collect()), 5)
 
 
+def test_recommendations_from_many_small_tasks(spark, small_tables, monkeypatch):
+    for name, size in {"CUSTOMERS": 40, "PRODUCTS": 60, "PURCHASES": 16}.items():
+        monkeypatch.setattr(recommendations, name, size)
+    sales = clean_jobs.cleaned_sales(spark, small_tables).select("customer_id", "product")
+    assert offers(sales) == brute_force_offers(map(tuple, sales.collect()), 5)
+
+
 def ranking_quality(rows, value):
     """The chance that a random buyer has a higher value than a random other customer, ties counting half."""
     yes, no = ([row[value] for row in rows if row["buys_again"] == side] for side in (True, False))
