@@ -2,7 +2,8 @@
 
 Sequences grow by one product at a time. A customer's row holds the earliest day on
 which they can have completed a sequence, so the next product counts if they bought it
-on any later day. A sequence is only tried if it is still common without its first and
+on any later day. Customers, products and sequences are numbered, as these rows are many;
+names stand only in the short list of common sequences. A sequence is only tried if it is still common without its first and
 without its last product, since dropping a product never loses a customer. One customer
 has at most one row per sequence, however often they buy.
 """
@@ -36,38 +37,44 @@ def purchase_sequences(clean: DataFrame, min_share: float = MIN_SHARE) -> DataFr
     """
     if min_share <= 0:
         raise ValueError(f"min_share must be above 0, got {min_share}")
-    named = clean.where("customer_id IS NOT NULL AND product IS NOT NULL")
-    bought = _stored(named.groupBy("customer_id", "product").agg(F.array_sort(F.collect_set("date")).alias("days")),
-                     "product-days")
-    total = bought.select("customer_id").distinct().count()
+    named = clean.where("customer_id IS NOT NULL AND product IS NOT NULL").select("customer_id", "product", "date")
+    customers = _stored(named.repartition("customer_id")
+                        .groupBy("customer_id", "product").agg(F.array_sort(F.collect_set("date")).alias("days"))
+                        .groupBy("customer_id").agg(F.collect_list(F.struct("product", "days")).alias("bought"))
+                        .select(F.monotonically_increasing_id().alias("customer"), "bought"), "customers")
+    total = customers.count()
     least = max(1, math.ceil(Fraction(str(min_share)) * total))
 
-    def common(reached: DataFrame) -> DataFrame:
-        return reached.groupBy("products").agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= least)
+    def common(rows: DataFrame, key: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= least)
 
-    single = bought.select("customer_id", F.array("product").alias("products"), F.col("days")[0].alias("until"))
-    frequent = _stored(common(single), "common-sequences")
-    bought = bought.join(frequent.select(F.col("products")[0].alias("product")), "product", "left_semi")
-    reached = single.join(frequent, "products", "left_semi")
+    single = customers.select("customer", F.inline("bought"))
+    frequent = _stored(common(single, "product").select(F.monotonically_increasing_id().alias("sequence"),
+                                                        F.array("product").alias("products"), "customers"), "common-sequences")
+    numbers = frequent.select(F.col("products")[0].alias("product"), F.col("sequence").alias("number"))
+    bought = _stored(single.join(numbers, "product").select("customer", "number", "days"), "product-days")
+    reached = bought.select("customer", F.col("number").alias("sequence"), F.col("days")[0].alias("until"))
     found = frequent.limit(0)
-    steps = reached.join(bought, "customer_id")  # pairs: both products are common, and one customer has both
-    while True:
+    while not frequent.isEmpty():
+        tried = _stored(_continuations(frequent).join(numbers, "product")
+                        .select("sequence", "number", F.concat("products", F.array("product")).alias("products"),
+                                F.monotonically_increasing_id().alias("longer")), "tried-sequences")
+        steps = reached.join(bought, "customer").join(tried.drop("products"), ["sequence", "number"])
         later = F.array_min(F.filter("days", lambda day: day > F.col("until")))
-        longer = _stored(steps.select("customer_id", F.concat("products", F.array("product")).alias("products"),
-                                      later.alias("until")).where("until IS NOT NULL"), "longer-sequences")
-        frequent = _stored(common(longer), "common-sequences")
-        if frequent.isEmpty():
-            break
+        longer = _stored(steps.select("customer", F.col("longer").alias("sequence"), later.alias("until"))
+                         .where("until IS NOT NULL"), "longer-sequences")
+        names = tried.select(F.col("longer").alias("sequence"), "products")
+        frequent = _stored(common(longer, "sequence").join(names, "sequence").select("sequence", "products", "customers"),
+                           "common-sequences")
         found = found.union(frequent)
-        reached = longer.join(frequent, "products", "left_semi")
-        steps = reached.join(_continuations(frequent), "products").join(bought, ["customer_id", "product"])
+        reached = longer.join(frequent.select("sequence"), "sequence", "left_semi")
     return found.select("products", "customers", (F.col("customers") / F.lit(max(total, 1))).alias("share"))
 
 
 def _continuations(frequent: DataFrame) -> DataFrame:
-    """``products, product``: what may follow a sequence, as its end and the product form a common sequence too."""
+    """``sequence, products, product``: what may follow a sequence, as its end and the product form a common sequence too."""
     size = F.size("products")
-    ends = frequent.select("products", F.slice("products", F.lit(2), size - 1).alias("shared"))
+    ends = frequent.select("sequence", "products", F.slice("products", F.lit(2), size - 1).alias("shared"))
     begins = frequent.select(F.slice("products", F.lit(1), size - 1).alias("shared"),
                              F.element_at("products", -1).alias("product"))
-    return ends.join(begins, "shared").select("products", "product")
+    return ends.join(begins, "shared").select("sequence", "products", "product")

@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import pytest
 
+from ledgerlens.operators import purchase_sequences as sequences
 from ledgerlens.operators.purchase_sequences import purchase_sequences
 from ledgerlens.plans import clean_jobs
 
@@ -51,6 +52,14 @@ def test_sales_of_one_day_have_no_order(spark):
         found_in(spark, rows, 0)
 
 
+def test_rows_per_customer_and_sequence_hold_no_names(spark, monkeypatch):
+    stored, kept = {}, sequences._stored
+    monkeypatch.setattr(sequences, "_stored", lambda rows, label: stored.setdefault(label, rows.schema) and kept(rows, label))
+    days = [dt.date(2024, 1, day) for day in (1, 2, 3)]
+    assert len(found_in(spark, [("C", "A", day) for day in days], 0.5)) == 2
+    assert "string" not in stored["longer-sequences"].simpleString() + stored["product-days"].simpleString()
+
+
 def test_given_sales(spark, small_tables):
     clean = clean_jobs.cleaned_sales(spark, small_tables)
     pairs = {s: n for s, (n, _) in found_in(spark, rows_of(clean), 0.03).items() if len(s) == 2}
