@@ -9,9 +9,9 @@ Steps:
 3. Chosen paths: starting from one set of all sketches, a keyed hash samples
    coordinates, and sketches that share the value of a sampled coordinate go on
    together into a smaller bucket. Unrelated texts part after a step or two.
-   Small buckets are compared by brute force; large ones are split further.
-   Independent repeats bring a pair at the threshold together with at least the
-   target recall.
+   Small buckets are compared by brute force; large ones are split further, each
+   within one task once it fits there. Independent repeats bring a pair at the
+   threshold together with at least the target recall.
 4. Candidates are verified on their whole n-gram sets, so every link reported is
    exact. Groups too large for one task are verified block against block.
 5. Linked documents form classes: connected components of the links.
@@ -35,6 +35,8 @@ COORDINATES = 64
 FIRST_SPLITS = 2
 #: Largest bucket compared by brute force, and the number of splits after which a bucket's members are all candidates.
 BUCKET_ROWS, MOST_SPLITS = 128, 6
+#: Largest bucket that one task splits to the end: about 7 MB of sketches.
+TASK_ROWS = 50_000
 #: N-grams that one side of a verification task holds at most, unless a single text has more.
 BLOCK_NGRAMS = 400_000
 
@@ -212,9 +214,13 @@ def _candidates(reps: DataFrame, threshold: float, target_recall: float) -> Data
                  .groupBy("path").agg(F.collect_list(F.struct("id", "sketch")).alias("members"))
                  .select("members").mapInArrow(_bucket_linker(threshold), "a long, b long"))
         edges = small if edges is None else edges.union(small)
-        large = shared.where(F.col("n") > BUCKET_ROWS)
         if splits == MOST_SPLITS:
-            return edges.union(large.select(F.col("id").alias("a"), F.col("least").alias("b")))
+            return edges.union(shared.where(F.col("n") > BUCKET_ROWS)
+                               .select(F.col("id").alias("a"), F.col("least").alias("b")))
+        edges = edges.union(shared.where(F.col("n").between(BUCKET_ROWS + 1, TASK_ROWS)).select("id", "path")
+                            .join(reps.select("id", "sketch"), "id").groupBy("path")
+                            .applyInArrow(_bucket_splitter(threshold, MOST_SPLITS - splits), "a long, b long"))
+        large = shared.where(F.col("n") > TASK_ROWS)
         if large.isEmpty():
             return edges
         rows = stored(large.select("id", "path").join(reps.select("id", "sketch"), "id").select("id", "sketch", "path")
@@ -222,9 +228,27 @@ def _candidates(reps: DataFrame, threshold: float, target_recall: float) -> Data
     return edges
 
 
+def similar_members(bucket: np.ndarray, sketches: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of every two members of a bucket whose sketches are similar; rows of one bucket are neighbours."""
+    enough = threshold - 3 * math.sqrt(threshold * (1 - threshold) / COORDINATES)
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for gap in range(1, int(np.bincount(bucket).max(initial=0))):
+        at = np.flatnonzero(bucket[:-gap] == bucket[gap:])
+        at = at[(sketches[at] == sketches[at + gap]).mean(axis=1) >= enough]
+        left.append(at)
+        right.append(at + gap)
+    return np.concatenate(left), np.concatenate(right)
+
+
+def _forest_edges(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[pa.Array]:
+    """The fewest edges, as two columns of ids, that keep connected what the given ones connect."""
+    labels = forest(left, right, len(ids))
+    moved = np.flatnonzero(labels != np.arange(len(ids)))
+    return [pa.array(x) for x in np.unique(np.stack([ids[moved], ids[labels[moved]]]), axis=1)]
+
+
 def _bucket_linker(threshold: float) -> Callable:
     """Compare all sketches of a bucket; return the edges that keep its similar members connected."""
-    enough = threshold - 3 * math.sqrt(threshold * (1 - threshold) / COORDINATES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,20 +256,39 @@ def _bucket_linker(threshold: float) -> Callable:
             members = lists.flatten()
             if not len(members):
                 continue
-            ids, sketches = members.field("id").to_numpy(), _sketch_matrix(members.field("sketch"))
             sizes = lists.value_lengths().to_numpy()
-            bucket = np.repeat(np.arange(len(sizes)), sizes)
-            left, right = [], []
-            for gap in range(1, int(sizes.max())):
-                at = np.flatnonzero(bucket[:-gap] == bucket[gap:])
-                at = at[(sketches[at] == sketches[at + gap]).mean(axis=1) >= enough]
-                left.append(at)
-                right.append(at + gap)
-            labels = forest(np.concatenate(left or [[]]).astype(np.int64), np.concatenate(right or [[]]).astype(np.int64),
-                            len(ids))
-            moved = np.flatnonzero(labels != np.arange(len(ids)))
-            pairs = np.unique(np.stack([ids[moved], ids[labels[moved]]]), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+            similar = similar_members(np.repeat(np.arange(len(sizes)), sizes), _sketch_matrix(members.field("sketch")),
+                                      threshold)
+            yield pa.RecordBatch.from_arrays(_forest_edges(members.field("id").to_numpy(), *similar), names=["a", "b"])
+
+    return run
+
+
+def _bucket_splitter(threshold: float, splits: int) -> Callable:
+    """Split one bucket up to ``splits`` times; return the edges that keep the candidates found in it connected.
+
+    The parts are the same that further rounds of splits over all tasks would make,
+    but only edges leave the task: fewer than the bucket has members.
+    """
+
+    def run(bucket: pa.Table) -> pa.Table:
+        ids, sketches = bucket["id"].to_numpy(), _sketch_matrix(bucket["sketch"])
+        paths, at = bucket["path"].to_numpy().view(np.uint64), np.arange(len(ids))
+        left, right = [], []
+        for _ in range(splits):
+            rows, paths = split_paths(paths, sketches[at], threshold)
+            order = np.argsort(paths, kind="stable")
+            paths, at = paths[order], at[rows[order]]
+            _, first, part, sizes = np.unique(paths, return_index=True, return_inverse=True, return_counts=True)
+            small = np.flatnonzero((sizes[part] > 1) & (sizes[part] <= BUCKET_ROWS))
+            a, b = similar_members(part[small], sketches[at[small]], threshold)
+            left.append(at[small[a]])
+            right.append(at[small[b]])
+            large = sizes[part] > BUCKET_ROWS
+            least = at[first[part[large]]]
+            paths, at = paths[large], at[large]
+        return pa.Table.from_arrays(_forest_edges(ids, np.concatenate([*left, at]), np.concatenate([*right, least])),
+                                    names=["a", "b"])
 
     return run
 

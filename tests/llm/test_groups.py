@@ -9,6 +9,7 @@ import pytest
 
 from ledgerlens.llm import chat_formatting, chat_templates, nearest_neighbours, similarity_join, url_filters
 from ledgerlens.llm.components import connected_components
+from ledgerlens.llm.storage import stored
 
 
 def test_components_of_a_chain_a_star_and_loners(spark):
@@ -78,6 +79,24 @@ def test_blocks_of_a_large_group_count_every_link(spark, monkeypatch):
     assert {(r.class_id, r.n_links) for r in found} == {(0, 39)}
 
 
+def test_large_buckets_are_split_within_tasks(spark, monkeypatch):
+    # 600 made-up texts share a passage but are no near-copies, except for every tenth and its successor.
+    draw = random.Random(8)
+    texts = []
+    for k in range(600):
+        own = [f"w{draw.randrange(10**6)}" for _ in range(40)]
+        texts.append(" ".join([f"p{j}" for j in range(60)] + own) if k % 10 != 1 else texts[-1] + " end")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    written = []
+    monkeypatch.setattr(similarity_join, "stored", lambda frame, label: written.append(label) or stored(frame, label))
+    found = {r.id: (r.class_id, r.n_links) for r in similarity_join.similarity_classes(docs).collect()}
+    assert found == {k: (k - (k % 10 == 1), int(k % 10 < 2)) for k in range(600)}
+    assert written.count("paths") == 1
+    monkeypatch.setattr(similarity_join, "TASK_ROWS", similarity_join.BUCKET_ROWS)
+    assert {r.id: (r.class_id, r.n_links) for r in similarity_join.similarity_classes(docs).collect()} == found
+    assert written.count("paths") > 2
+
+
 RULES = [url_filters.Rule("block", "bad.example/"), url_filters.Rule("allow", "bad.example/good/"),
          url_filters.Rule("block", "ads.example/")]
 
