@@ -195,39 +195,50 @@ def _best(found: DataFrame, group: str, order: tuple[str, str], count: int) -> D
 
 
 def descend(small: DataFrame, graph: DataFrame) -> DataFrame:
-    """Improve the graph until it settles: compare all that each node is linked to with one another."""
+    """Improve the graph until it settles: compare all that each node is linked to with one another.
+
+    Two nodes that were linked to a third one before the last round, in either direction,
+    have met there. So only pairs with a new link are compared, and nodes without one are
+    left out.
+    """
+    graph = graph.withColumn("new", F.lit(True))
     changed = size = graph.count()
     while changed > SETTLED * size:
         worst = graph.groupBy("id").agg(F.min("near").alias("worst"), F.count("*").alias("n"))
         worst = worst.select("id", F.when(F.col("n") >= LINKS, F.col("worst")).otherwise(-2**31).alias("worst"))
         ends = small.join(worst, "id", "left").select(F.col("id").alias("member"), "small",
                                                       F.coalesce("worst", F.lit(-2**31)).alias("worst"))
-        out = graph.select(F.col("id").alias("middle"), F.col("other").alias("member"))
-        back = graph.select(F.col("other").alias("middle"), F.col("id").alias("member"))
+        both = (graph.selectExpr("id AS middle", "other AS member", "new", "false AS names")
+                .union(graph.selectExpr("other AS middle", "id AS member", "new", "true AS names"))
+                .groupBy("middle", "member").agg(F.min("new").alias("new"), F.min("names").alias("names")))
         # A node that many others name has its namers dealt into parts, each of which meets the node's own links.
-        parts = back.groupBy("middle").agg(F.ceil(F.count("*") / SIDE_ROWS).cast("int").alias("parts"))
-        back = back.join(parts, "middle").select(
-            "middle", "member", F.pmod(F.xxhash64("member"), "parts").cast("int").alias("part"))
-        out = out.join(parts, "middle", "left").select(
-            "middle", "member", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part"))
-        around = (out.union(back).distinct().join(ends, "member").groupBy("middle", "part")
-                  .agg(F.collect_list(F.struct("member", "small", "worst")).alias("members")))
+        middles = both.groupBy("middle").agg(
+            F.greatest(F.lit(1), F.ceil(F.count_if("names") / SIDE_ROWS)).cast("int").alias("parts"),
+            F.max("new").alias("any_new")).where("any_new")
+        own_part = F.array(F.pmod(F.xxhash64("member"), "parts").cast("int"))
+        dealt = both.join(middles, "middle").select("middle", "member", "new", F.explode(
+            F.when(F.col("names"), own_part).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))).alias("part"))
+        around = (dealt.join(ends, "member").groupBy("middle", "part")
+                  .agg(F.collect_list(F.struct("member", "small", "worst", "new")).alias("members")))
         better = around.select("members").mapInArrow(_compare_neighbours, _FOUND)
-        merged = stored(_best(graph.union(better).distinct(), "id", ("near", "other"), LINKS).drop("rank"), "graph")
-        changed = merged.join(graph, ["id", "other"], "left_anti").count()
-        graph = merged
-    return graph
+        known = graph.withColumn("new", F.lit(False)).union(better.withColumn("new", F.lit(True)))
+        known = known.groupBy("id", "other", "near").agg(F.min("new").alias("new"))
+        graph = stored(_best(known, "id", ("near", "other"), LINKS).drop("rank"), "graph")
+        changed = graph.where("new").count()
+    return graph.drop("new")
 
 
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of members that are nearer than the worst neighbour one of them has."""
+    """Pairs of members, one of them new, that are nearer than the worst neighbour one of them has."""
     for batch in batches:
         ids_out, others, nears = [], [], []
         for members in batch.column(0):
             ids, own = members.values.field("member").to_numpy(), _matrix(members.values.field("small"))
+            new = members.values.field("new").to_numpy(zero_copy_only=False)
             near = own @ own.T
             np.fill_diagonal(near, -np.inf)
-            rows, columns = np.nonzero(near > members.values.field("worst").to_numpy()[:, None])
+            rows, columns = np.nonzero((near > members.values.field("worst").to_numpy()[:, None])
+                                       & (new[:, None] | new[None, :]))
             ids_out.append(ids[rows])
             others.append(ids[columns])
             nears.append(near[rows, columns].astype(np.int32))

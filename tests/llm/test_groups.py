@@ -198,6 +198,15 @@ def test_graph_and_search_go_on_until_they_settle(spark):
     assert {r.node for r in found} == set(range(9))
 
 
+def test_neighbours_that_have_met_are_not_compared_again(spark):
+    vectors = [bytes([1, k]) for k in range(4)]
+    members = [(k, bytearray(v), -1, k == 3) for k, v in enumerate(vectors)]
+    around = spark.createDataFrame([(members,)], "members array<struct<member:long,small:binary,worst:int,new:boolean>>")
+    found = around.mapInArrow(nearest_neighbours._compare_neighbours, "id long, other long, near int").collect()
+    assert {(r.id, r.other, r.near) for r in found} == {
+        (0, 3, 1), (3, 0, 1), (1, 3, 4), (3, 1, 4), (2, 3, 7), (3, 2, 7)}
+
+
 def test_few_or_no_vectors(spark):
     frame = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [0.5, 0.5])], "vec_id long, embedding array<double>")
     assert [(r.id, r.score) for r in nearest_neighbours.nearest(frame, "id = 0").collect()] == [(1, 0.5), (2, 0.5)]
